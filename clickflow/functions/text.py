@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _normalise(value: str | None) -> str | None:
@@ -19,11 +20,20 @@ def _normalise(value: str | None) -> str | None:
     return text or None
 
 
-@pandas_udf("string")
 def _normalise_batch(values: pd.Series) -> pd.Series:
     return values.map(_normalise, na_action="ignore")
 
 
+_normalise_udf = None
+
+
+def _udf():
+    global _normalise_udf
+    if _normalise_udf is None:
+        _normalise_udf = pandas_udf(_normalise_batch, StringType())
+    return _normalise_udf
+
+
 def normalise_keyword(c: str | Column = "search_keyword") -> Column:
     """One spelling per keyword: NFC, trimmed, inner white space collapsed, lower case.
 
@@ -32,4 +42,4 @@ def normalise_keyword(c: str | Column = "search_keyword") -> Column:
     it sees each distinct raw value a handful of times, not once per row.
     Empty results become null.
     """
-    return _normalise_batch(F.col(c) if isinstance(c, str) else c)
+    return _udf()(F.col(c) if isinstance(c, str) else c)

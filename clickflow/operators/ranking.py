@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.session import materialise
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -28,11 +30,10 @@ def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Data
     (bounded by the partition count) supplies each partition's offset.  The
     sorted rows are checkpointed so both uses read one materialised copy.
     """
-    sorted_rows = (
+    sorted_rows = materialise(
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
-        .checkpoint(eager=True)
     )
     sizes = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

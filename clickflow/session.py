@@ -20,6 +20,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -56,3 +57,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for intermediate tables under the session's checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}"
+
+
+def materialise(df):
+    """Checkpoint ``df`` eagerly into the session's checkpoint folder.
+
+    Used where a result is read twice or where iterative plans would
+    otherwise grow their lineage without bound.  The checkpoint is reliable
+    (written to the shared folder), so it survives the loss of executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
