@@ -152,9 +152,7 @@ def store_top_categories_run(raw: DataFrame, results_path: str, task_id: str, k:
         F.lit(task_id).alias("task_id"), "category_id", "click_count", "order_count", "pay_count"
     )
     sinks.store_run(rows, results_path)
-    return sinks.read_run(spark, results_path, CATEGORY_RUN_SCHEMA, task_id).select(
-        "task_id", "category_id", "click_count", "order_count", "pay_count"
-    )
+    return sinks.read_run(spark, results_path, CATEGORY_RUN_SCHEMA, task_id)
 
 
 def read_stored_category_run(runs: DataFrame, task_id: str) -> DataFrame:
@@ -176,13 +174,11 @@ def run_session_report(raw: DataFrame, users: DataFrame, cohort: Cohort, task_id
     """The session statistics report of a cohort, stored under ``task_id``."""
     report = sessions.session_ratios(sessions.cohort_sessions(raw, users, cohort))
     rows = report.select(F.lit(task_id).alias("task_id"), *report.columns)
-    sinks.store_run(rows, results_path)
-    return raw.sparkSession.read.parquet(results_path).where(F.col("task_id") == task_id).select(*rows.columns)
+    return sinks.store_and_read_run(rows, results_path, task_id)
 
 
 def run_page_report(raw: DataFrame, flow, start, end, task_id: str, results_path: str) -> DataFrame:
     """The page conversion report along ``flow``, stored under ``task_id``."""
     steps = pages.page_convert_rate(raw, flow, start, end)
     rows = steps.select(F.lit(task_id).alias("task_id"), *steps.columns)
-    sinks.store_run(rows, results_path)
-    return raw.sparkSession.read.parquet(results_path).where(F.col("task_id") == task_id).select(*rows.columns)
+    return sinks.store_and_read_run(rows, results_path, task_id)

@@ -53,10 +53,30 @@ def store_run(df: DataFrame, path: str, run_column: str = "task_id") -> None:
 
 
 def read_run(spark: SparkSession, path: str, schema, task_id: str, run_column: str = "task_id") -> DataFrame:
-    """Rows of one run from a results table written by :func:`store_run`."""
+    """Rows of one run from a results table written by :func:`store_run`.
+
+    The schema is given, so a run with no rows (and no files yet) reads as
+    an empty table instead of failing schema inference.
+    """
     from pyspark.sql import functions as F
 
-    return spark.read.schema(schema).parquet(path).where(F.col(run_column) == F.lit(task_id))
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    names = [f.name for f in schema.fields]
+    return spark.read.schema(schema).parquet(path).where(F.col(run_column) == F.lit(task_id)).select(*names)
+
+
+def store_and_read_run(rows: DataFrame, path: str, task_id: str, run_column: str = "task_id") -> DataFrame:
+    """Store one run's rows (see :func:`store_run`) and read back what the table holds for it."""
+    store_run(rows, path, run_column)
+    return read_run(rows.sparkSession, path, rows.schema, task_id, run_column)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
