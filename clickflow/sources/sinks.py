@@ -60,7 +60,7 @@ def read_run(spark: SparkSession, path: str, schema, task_id: str, run_column: s
     """
     from pyspark.sql import functions as F
 
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     names = [f.name for f in schema.fields]
     return spark.read.schema(schema).parquet(path).where(F.col(run_column) == F.lit(task_id)).select(*names)
@@ -72,7 +72,7 @@ def store_and_read_run(rows: DataFrame, path: str, task_id: str, run_column: str
     return read_run(rows.sparkSession, path, rows.schema, task_id, run_column)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
