@@ -30,17 +30,26 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 def empty_partition(spark: SparkSession, path: str, schema_ddl: str, column: str, value: str) -> None:
     """Leave partition ``column=value`` of the table at ``path`` with no rows.
 
-    A static-partition INSERT OVERWRITE of an empty selection lets Spark
-    clear that one partition; no other partition is touched.
+    The folder is registered as a temporary external catalog table, and a
+    static-partition INSERT OVERWRITE of an empty selection lets Spark clear
+    that one partition; no other partition is touched.  Dropping the
+    external table afterwards keeps its files.
     """
-    view = f"_clickflow_empty_{abs(hash((path, value)))}"
+    tag = abs(hash((path, column, value)))
+    table, view = f"_clickflow_target_{tag}", f"_clickflow_empty_{tag}"
+    cols = [c.strip().split(" ")[0] for c in schema_ddl.split(",")]
+    data_cols = [c for c in cols if c != column]
+    ddl_without = ", ".join(c.strip() for c in schema_ddl.split(",") if c.strip().split(" ")[0] != column)
+    part_ddl = next(c.strip() for c in schema_ddl.split(",") if c.strip().split(" ")[0] == column)
     spark.createDataFrame([], schema_ddl).createOrReplaceTempView(view)
-    cols = [c.strip().split(" ")[0] for c in schema_ddl.split(",") if c.strip().split(" ")[0] != column]
     spark.sql(
-        f"INSERT OVERWRITE parquet.`{path}` PARTITION ({column} = '{value}') "
-        f"SELECT {', '.join(cols)} FROM {view}"
+        f"CREATE TABLE {table} ({ddl_without}, {part_ddl}) USING parquet PARTITIONED BY ({column}) LOCATION '{path}'"
     )
-    spark.catalog.dropTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = '{value}') SELECT {', '.join(data_cols)} FROM {view}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.dropTempView(view)
 
 
 def store_run(df: DataFrame, path: str, run_column: str = "task_id") -> None:
