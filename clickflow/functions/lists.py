@@ -10,14 +10,18 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _tokens(c: str | Column) -> Column:
-    # split keeps empty tokens (`7,8,` gives three); they are dropped below.
-    return F.split(F.coalesce(_col(c), F.lit("")), ",")
+def id_list_is_valid(c: str | Column) -> Column:
+    """True when every token of the list is empty or a decimal integer.
+
+    Tokens are separated by commas, so this holds exactly when the text has
+    nothing but digits and commas; null text is an empty list.
+    """
+    return F.coalesce(_col(c).rlike(r"^[0-9,]*$"), F.lit(True))
 
 
-def id_list_is_valid(c: str | Column) -> Column:
-    """True when every token of the list is empty or a decimal integer."""
-    return F.forall(_tokens(c), lambda t: (t == "") | t.rlike(r"^[0-9]+$"))
+def _as_array(c: str | Column, element: str, strict: bool) -> Column:
+    tokens = F.array_remove(F.split(F.coalesce(_col(c), F.lit("")), ","), "")
+    return tokens.cast(f"array<{element}>") if strict else tokens.try_cast(f"array<{element}>")
 
 
 def parse_id_list(c: str | Column) -> Column:
@@ -26,10 +30,12 @@ def parse_id_list(c: str | Column) -> Column:
     Empty tokens are dropped, and null or empty text gives an empty array.
     Tokens must already be valid (see :func:`id_list_is_valid`); an invalid
     token fails the job under ANSI mode rather than vanishing silently.
+    Split, ``array_remove`` and an array cast keep the generated code of
+    the stage small enough for the JIT to compile.
     """
-    return F.transform(F.filter(_tokens(c), lambda t: t != ""), lambda t: t.cast("bigint"))
+    return _as_array(c, "bigint", strict=True)
 
 
 def try_parse_id_list(c: str | Column) -> Column:
-    """Like :func:`parse_id_list` but a malformed token becomes null."""
-    return F.transform(F.filter(_tokens(c), lambda t: t != ""), lambda t: t.try_cast("bigint"))
+    """Like :func:`parse_id_list` but a malformed token becomes a null element."""
+    return _as_array(c, "bigint", strict=False)

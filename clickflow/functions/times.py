@@ -36,8 +36,8 @@ def parse_action_time(c: str | Column = "action_time") -> Column:
 
 
 def parse_load_date(c: str | Column = "date") -> Column:
-    """The `yyyy-MM-dd` load date as a date, null when malformed."""
-    return F.try_to_date(_col(c), "yyyy-MM-dd")
+    """The `yyyy-MM-dd` load date as a date, null when it is not one."""
+    return _col(c).try_cast("date")
 
 
 def time_keys(c: str | Column = "action_time") -> dict[str, Column]:

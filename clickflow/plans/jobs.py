@@ -19,7 +19,6 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from clickflow.operators import categories, ingest, pages, sessions
 from clickflow.operators.cohort import Cohort
 from clickflow.schema import (
-    CATEGORY_RUN_SCHEMA,
     CLEAN_ACTION_COLUMNS,
     CLEAN_ACTION_SCHEMA,
     RAW_ACTION_COLUMNS,
@@ -145,14 +144,16 @@ def refresh_sessions_after_late(spark: SparkSession, log: DataFrame, late: DataF
     return read_session_table(spark, table_path)
 
 
-def store_top_categories_run(raw: DataFrame, results_path: str, task_id: str, k: int = 10) -> DataFrame:
-    """Compute the top-category report and store it under ``task_id``, replacing that run."""
-    spark = raw.sparkSession
-    rows = categories.top_categories(raw, k).select(
-        F.lit(task_id).alias("task_id"), "category_id", "click_count", "order_count", "pay_count"
-    )
-    sinks.store_run(rows, results_path)
-    return sinks.read_run(spark, results_path, CATEGORY_RUN_SCHEMA, task_id)
+def store_top_categories_run(raw: DataFrame, results_path: str, task_id: str, k: int = 10, with_rank: bool = False) -> DataFrame:
+    """Compute the top-category report and store it under ``task_id``, replacing that run.
+
+    The stored table has the report table's columns; ``with_rank`` also
+    stores each row's rank, for callers that read the run back ranked.
+    """
+    top = categories.top_categories(raw, k)
+    extra = ["rank"] if with_rank else []
+    rows = top.select(F.lit(task_id).alias("task_id"), *extra, "category_id", "click_count", "order_count", "pay_count")
+    return sinks.store_and_read_run(rows, results_path, task_id)
 
 
 def read_stored_category_run(runs: DataFrame, task_id: str) -> DataFrame:

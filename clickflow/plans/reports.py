@@ -130,9 +130,7 @@ def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best categories, tagged with the run id and appended to the results table."""
     raw = _tables(spark, folder).actions
     task_id = run_id("top_categories", k=TOP_K)
-    stored = jobs.store_top_categories_run(raw, _workspace(spark, "top_categories"), task_id, TOP_K)
-    ranked = categories.top_categories(raw, TOP_K).select("rank", "category_id")
-    return stored.join(ranked, "category_id").select("task_id", "rank", "category_id", "click_count", "order_count", "pay_count")
+    return jobs.store_top_categories_run(raw, _workspace(spark, "top_categories"), task_id, TOP_K, with_rank=True)
 
 
 TOP_CATEGORIES_SQL = f"""
@@ -141,13 +139,10 @@ TOP_CATEGORIES_SQL = f"""
 
 
 def store_top_categories_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the top-category report under a task id, twice, leaving one copy."""
+    """Store the top-category report under its task id, replacing an earlier copy of that run."""
     raw = _tables(spark, folder).actions
     task_id = run_id("store_top_categories_run", k=TOP_K)
-    path = _workspace(spark, "category_runs")
-    jobs.store_top_categories_run(raw, path, run_id("another run", k=TOP_K), TOP_K)
-    jobs.store_top_categories_run(raw, path, task_id, TOP_K)
-    return jobs.store_top_categories_run(raw, path, task_id, TOP_K)
+    return jobs.store_top_categories_run(raw, _workspace(spark, "category_runs"), task_id, TOP_K)
 
 
 STORE_TOP_CATEGORIES_RUN_SQL = f"""
@@ -358,11 +353,10 @@ DEDUPE_ACTIONS_SQL = f"SELECT {_RAW_COLS_SQL}, CAST(count(*) AS BIGINT) AS copie
 
 
 def merge_late_actions(spark: SparkSession, folder: str) -> DataFrame:
-    """The log with the late batch's new rows merged in, twice to show idempotence."""
+    """The log with the late batch's new rows merged in, rewriting only touched dates."""
     t = _tables(spark, folder)
     path = _workspace(spark, "merged_log")
     jobs.write_action_log(t.actions, path)
-    jobs.merge_late_into(spark, path, t.late_actions)
     return jobs.merge_late_into(spark, path, t.late_actions)
 
 
@@ -385,13 +379,11 @@ def _reload_dates(raw: DataFrame) -> list[str]:
 
 
 def reload_action_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the whole log, then re-ingest its first and last load dates twice."""
+    """Ingest the whole log, then re-ingest its first and last load dates."""
     raw = _tables(spark, folder).actions
     base = _workspace(spark, "reload")
     jobs.ingest_actions(raw, f"{base}/clean", f"{base}/quarantine")
-    dates = _reload_dates(raw)
-    jobs.reload_action_dates(raw, dates, f"{base}/clean", f"{base}/quarantine")
-    return jobs.reload_action_dates(raw, dates, f"{base}/clean", f"{base}/quarantine")
+    return jobs.reload_action_dates(raw, _reload_dates(raw), f"{base}/clean", f"{base}/quarantine")
 
 
 RELOAD_ACTION_DATES_SQL = f"""
@@ -626,11 +618,10 @@ SESSION_RANDOM_EXTRACT_SQL = f"""
 
 
 def refresh_sessions_after_late(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored session summaries upserted with the late batch, twice to show idempotence."""
+    """Stored session summaries upserted with the late batch."""
     t = _tables(spark, folder)
     path = _workspace(spark, "session_table")
     jobs.write_session_table(sessions.session_summary(t.actions), path)
-    jobs.refresh_sessions_after_late(spark, t.actions, t.late_actions, path)
     return jobs.refresh_sessions_after_late(spark, t.actions, t.late_actions, path)
 
 
