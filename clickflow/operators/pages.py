@@ -1,7 +1,8 @@
 """Page paths: transitions between consecutive pages and conversion along a flow.
 
 A session's counted actions are ordered by time, then page id; each pair of
-neighbours is one transition, reloads included.  Conversion along a target
+neighbours is one transition, reloads included.  Ordering is done per time
+chunk of a session, so no session, however long, is sorted in one task.  Conversion along a target
 flow divides each step's transitions by the previous step's count, starting
 from the views of the flow's first page.
 """
@@ -19,16 +20,61 @@ DEFAULT_FLOW = (1, 2, 3, 4, 5, 6, 7)
 _PATH_ORDER = ["action_time", "page_id"]
 
 
-def _with_next_page(actions: DataFrame, extra: list[Column] | None = None) -> DataFrame:
-    """Counted actions with ``seq`` (1-based position) and the next page, null at the end."""
-    w = Window.partitionBy("session_id").orderBy(*_PATH_ORDER)
-    cols = [
+CHUNK_SECONDS = 600
+
+
+def _with_next_page(actions: DataFrame, with_day: bool = False, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Counted actions with ``seq`` (1-based position in the session) and the next page.
+
+    A window over whole sessions would sort a very long session in one
+    task.  Instead rows are ordered within (session, time chunk) windows, so
+    a long session spreads over many tasks; a summary with one row per
+    chunk (its row count, first and last page) supplies each chunk's
+    position offset and the page that follows its last row, which is the
+    first page of the session's next chunk.  The result equals one window
+    per session ordered by time, then page id.  ``with_day`` adds ``day``,
+    the calendar day of the session's first action.
+    """
+    rows = actions.select(
+        "session_id",
+        "action_time",
+        "page_id",
+        F.floor(F.unix_seconds(F.col("action_time")) / F.lit(int(chunk_seconds))).alias("_chunk"),
+    )
+    within = Window.partitionBy("session_id", "_chunk").orderBy(*_PATH_ORDER)
+    ordered = rows.select(
         "session_id",
-        F.row_number().over(w).cast("bigint").alias("seq"),
+        "_chunk",
+        "action_time",
+        F.row_number().over(within).alias("_pos"),
         F.col("page_id").alias("from_page"),
-        F.lead("page_id").over(w).alias("to_page"),
+        F.lead("page_id").over(within).alias("_next"),
+    )
+    # The window output is already partitioned by (session, chunk), so this
+    # summary needs neither a second scan nor a shuffle of the rows.
+    chunks = ordered.groupBy("session_id", "_chunk").agg(
+        F.max("_pos").alias("_n"),
+        F.max(F.when(F.col("_pos") == 1, F.col("from_page"))).alias("_first_page"),
+        F.min("action_time").alias("_first_time"),
+    )
+    across = Window.partitionBy("session_id").orderBy("_chunk")
+    summary_cols = [
+        "session_id",
+        "_chunk",
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lead("_first_page").over(across).alias("_next_first"),
+    ]
+    if with_day:
+        summary_cols.append(F.to_date(F.min("_first_time").over(Window.partitionBy("session_id"))).alias("day"))
+    summary = chunks.select(*summary_cols)
+    joined = ordered.join(summary, ["session_id", "_chunk"])
+    out = [
+        "session_id",
+        (F.col("_offset") + F.col("_pos")).cast("bigint").alias("seq"),
+        "from_page",
+        F.coalesce(F.col("_next"), F.col("_next_first")).alias("to_page"),
     ]
-    return actions.select(*cols, *(extra or []))
+    return joined.select(*out, *(["day"] if with_day else []))
 
 
 def page_transitions(raw: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -115,7 +161,7 @@ def convert_rate_of(actions: DataFrame, flow=DEFAULT_FLOW) -> DataFrame:
     if len(flow) < 2:
         return _empty_conversion(actions, [])
     # A constant group key lets the whole-log report share the per-group plan.
-    paths = _with_next_page(actions, extra=[F.lit(0).alias("_all")])
+    paths = _with_next_page(actions).withColumn("_all", F.lit(0))
     counts = _pair_counts(paths, flow, ["_all"])
     anchor = actions.sparkSession.range(1).select(F.lit(0).alias("_all"))
     return _conversion(counts, anchor, flow, ["_all"]).drop("_all")
@@ -136,8 +182,7 @@ def page_convert_rate_for_sessions(raw: DataFrame, sessions: DataFrame, flow=DEF
 def page_convert_rate_by_day(raw: DataFrame, flow=DEFAULT_FLOW, start: str | None = "2019-08-01", end: str | None = "2019-09-30") -> DataFrame:
     """Conversion computed per day, a session belonging to the day of its first action."""
     actions = counted_actions(raw, start, end)
-    first_day = F.to_date(F.min("action_time").over(Window.partitionBy("session_id"))).alias("day")
-    paths = _with_next_page(actions, extra=[first_day])
+    paths = _with_next_page(actions, with_day=True)
     if len(flow) < 2:
         return _empty_conversion(actions, ["day"])
     counts = _pair_counts(paths, flow, ["day"])

@@ -100,3 +100,13 @@ def test_rerun_is_order_independent(spark):
     a = sorted(map(tuple, sessions.session_summary(raw).collect()))
     b = sorted(map(tuple, sessions.session_summary(shuffled).collect()))
     assert a == b
+
+
+def test_path_order_does_not_depend_on_chunking(spark, folders):
+    from clickflow.operators.ingest import counted_actions
+    from clickflow.sources.tables import ShopTables
+
+    actions_ = counted_actions(ShopTables(spark, folders["small"]).actions)
+    one_chunk = pages._with_next_page(actions_, with_day=True, chunk_seconds=10**9)
+    tiny_chunks = pages._with_next_page(actions_, with_day=True, chunk_seconds=1)
+    assert sorted(map(tuple, one_chunk.collect())) == sorted(map(tuple, tiny_chunks.collect()))
