@@ -54,3 +54,13 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("bigint")).where(F.col(rank_col) <= int(k))
+
+
+def sort_by_keys(df: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
+    """A full sort on several keys, each ``"asc"`` or ``"desc"`` (for example age up, weight down).
+
+    Spark range-partitions on the keys and sorts each partition, so the
+    sort is distributed and its output is globally ordered across partitions.
+    """
+    order = [F.col(c).asc() if d.lower() == "asc" else F.col(c).desc() for c, d in keys]
+    return df.orderBy(*order)

@@ -625,6 +625,9 @@ def refresh_sessions_after_late(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.refresh_sessions_after_late(spark, t.actions, t.late_actions, path)
 
 
+REFRESH_SESSIONS_AFTER_LATE_SQL = q.summary_sql(table=f"({MERGE_LATE_ACTIONS_SQL})")
+
+
 def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
     return learning.purchase_propensity(_tables(spark, folder).actions)
 

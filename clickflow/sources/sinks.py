@@ -18,6 +18,18 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def replace_catalog_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
+    """Drop catalog table ``name`` if present and write ``df`` as it, Parquet, optionally partitioned.
+
+    The action log is written partitioned by ``date`` so that date-bounded
+    reports read only the partitions inside their bounds.
+    """
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
 
