@@ -104,10 +104,22 @@ def _null_safe_keys(left: DataFrame, right: DataFrame) -> Column:
 
 
 def new_late_rows(log: DataFrame, late: DataFrame) -> DataFrame:
-    """Distinct late rows that equal no row of the log (all columns, nulls equal)."""
+    """Distinct late rows that equal no row of the log (all columns, nulls equal).
+
+    Equal rows share their load date, so the log is first cut to the
+    batch's dates (a semi-join on the partition column, which Spark prunes
+    to those partitions), and both sides are made distinct map-side, so a
+    row re-delivered many times is one row before the shuffle.  The join
+    key is a 64-bit hash of the whole row; exact null-safe equality of every
+    column is checked on top of it, so a hash collision cannot drop a row.
+    """
     late_distinct = late.select(*RAW_ACTION_COLUMNS).distinct()
-    log_distinct = log.select(*RAW_ACTION_COLUMNS).distinct()
-    return late_distinct.join(log_distinct, _null_safe_keys(late_distinct, log_distinct), "left_anti")
+    dates = late_distinct.select("date").distinct()
+    log_distinct = log.select(*RAW_ACTION_COLUMNS).join(F.broadcast(dates), "date", "left_semi").distinct()
+    left = late_distinct.withColumn("_row_hash", F.xxhash64(*RAW_ACTION_COLUMNS))
+    right = log_distinct.withColumn("_row_hash", F.xxhash64(*RAW_ACTION_COLUMNS))
+    cond = (left["_row_hash"] == right["_row_hash"]) & _null_safe_keys(left, right)
+    return left.join(right, cond, "left_anti").drop("_row_hash")
 
 
 def merge_late_actions(log: DataFrame, late: DataFrame) -> DataFrame:

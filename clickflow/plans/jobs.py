@@ -93,20 +93,18 @@ def read_action_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_late_into(spark: SparkSession, log_path: str, late: DataFrame) -> DataFrame:
-    """Add the late batch's new rows to the stored log, rewriting only touched dates.
+    """Add the late batch's new rows to the stored log, writing only into their dates.
 
-    New rows are late rows equal to no stored row.  The touched partitions
-    are rebuilt from their stored rows plus the new ones, checkpointed, and
-    written back with a partition overwrite.  A rerun finds no new rows and
-    writes nothing, so the job is idempotent.
+    New rows are late rows equal to no stored row.  They are checkpointed
+    and then appended, partitioned by load date, so only the partitions
+    that receive late rows get new files and no existing file is rewritten.
+    A rerun finds every row already present and writes nothing, and an
+    interrupted append commits no files, so the job is safe to restart.
     """
     log = read_action_log(spark, log_path)
     added = _materialise(ingest.new_late_rows(log, late).withColumn("source", F.lit("late")))
-    touched = added.select("date").distinct()
-    kept = log.join(F.broadcast(touched), "date", "left_semi")
-    rebuilt = _materialise(kept.unionByName(added))
-    if not rebuilt.isEmpty():
-        sinks.replace_partitions(rebuilt, log_path, ["date"])
+    if not added.isEmpty():
+        added.select(*RAW_ACTION_COLUMNS, "source").write.mode("append").partitionBy("date").parquet(log_path)
     return read_action_log(spark, log_path)
 
 
