@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.packed import pack_pair, packed_pairs
 from clickflow.operators.ingest import counted_actions
+from clickflow.session import materialise
 
 DEFAULT_FLOW = (1, 2, 3, 4, 5, 6, 7)
 
@@ -148,8 +149,14 @@ def _conversion(pair_counts: DataFrame, groups: DataFrame, flow, group_cols: lis
 
 
 def _pair_counts(paths: DataFrame, flow, group_cols: list[str]) -> DataFrame:
+    """Counts of pairs leaving a flow page, per group, checkpointed.
+
+    The table has at most one row per group, flow page and next page, and
+    it feeds both the pair counts and the entry-page views; checkpointing it
+    runs the path computation over the log once.
+    """
     pages = sorted({int(p) for p in flow})
-    return (
+    return materialise(
         paths.where(F.col("from_page").isin(pages))
         .groupBy(*group_cols, "from_page", "to_page")
         .agg(F.count(F.lit(1)).alias("n"))
