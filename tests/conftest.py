@@ -28,6 +28,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="clickflow-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

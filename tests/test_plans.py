@@ -20,7 +20,7 @@ def test_category_report_scans_log_once_without_python(spark, folders):
 
 def test_date_filter_and_columns_reach_the_scan(spark, folders):
     raw = ShopTables(spark, folders["small"]).actions
-    plan = _plan(pages.page_convert_rate(raw, start="2019-08-01", end="2019-09-30"))
+    plan = _plan(pages.page_transition_counts(raw, start="2019-08-01", end="2019-09-30"))
     assert "PushedFilters: [IsNotNull(date), GreaterThan(date,2019-08-01), LessThan(date,2019-09-30)" in plan
     assert "search_keyword" not in plan.split("ReadSchema:")[1].split("\n")[0]
     assert "Python" not in plan

@@ -21,9 +21,10 @@ def test_catalog_round_trip_prunes_dates(spark, folders):
     sinks.replace_catalog_table(raw, name, ["date"])
     back = read_catalog_table(spark, name, "user_visit_action")
     assert back.count() == raw.count()
-    report = pages.page_convert_rate(back, start="2019-08-01", end="2019-08-05")
-    plan = report._jdf.queryExecution().executedPlan().toString()
+    counts = pages.page_transition_counts(back, start="2019-08-01", end="2019-08-05")
+    plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
+    report = pages.page_convert_rate(back, start="2019-08-01", end="2019-08-05")
     expected = pages.page_convert_rate(raw, start="2019-08-01", end="2019-08-05")
     assert sorted(map(tuple, report.collect())) == sorted(map(tuple, expected.collect()))
     spark.sql(f"DROP TABLE {name}")
