@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,11 @@ from clickflow.operators import categories, pages, sessions
 from clickflow.sources.tables import ShopTables
 from clickflow.streaming import jobs
 from clickflow.streaming.sources import read_action_stream
+from compare import canon
+
+
+def _bag(df) -> Counter:
+    return Counter(tuple(canon(v) for v in row) for row in df.collect())
 
 
 def _split_files(raw, folder: str, parts: int, seed: int) -> list[str]:
@@ -61,3 +67,22 @@ def test_streams_survive_restart_and_disorder(spark, folders):
     deduped = spark.read.parquet(f"{base}/dedupe").select(*raw.columns)
     assert deduped.count() == raw.distinct().count()
     assert deduped.distinct().count() == deduped.count()
+
+
+def test_stream_ingest_exactly_once_across_restart(spark, folders):
+    from clickflow.operators import ingest
+    from clickflow.plans.jobs import read_clean
+
+    raw = ShopTables(spark, folders["odd"] if "odd" in folders else folders["small"]).actions
+    base = tempfile.mkdtemp(prefix="stream-ingest-")
+    drops = _split_files(raw, f"{base}/drops", 3, seed=9)
+    inbox = f"{base}/inbox"
+    _feed(spark, drops, inbox, 1)
+    jobs.stream_ingest(read_action_stream(spark, inbox, 1), f"{base}/clean", f"{base}/bad", f"{base}/ck")
+    for d in drops[1:]:
+        spark.read.parquet(d).coalesce(1).write.mode("append").parquet(inbox)
+    jobs.stream_ingest(read_action_stream(spark, inbox, 1), f"{base}/clean", f"{base}/bad", f"{base}/ck")
+    jobs.stream_ingest(read_action_stream(spark, inbox, 1), f"{base}/clean", f"{base}/bad", f"{base}/ck")
+    clean = read_clean(spark, f"{base}/clean")
+    assert _bag(clean) == _bag(ingest.clean_actions(raw))
+    assert spark.read.parquet(f"{base}/bad").count() == ingest.quarantine_actions(raw).count()
