@@ -11,16 +11,20 @@ from clickflow.session import materialise
 
 
 def _searches_by_raw_text(raw: DataFrame, start=None, end=None) -> DataFrame:
-    """Search rows pre-aggregated by (raw keyword, session) before normalising.
+    """Search counts per (normalised keyword, session), normalising each spelling once.
 
-    Normalisation runs in Python, so it is applied to these grouped rows
-    rather than to every search row; the count is combined map-side.
+    Search rows are first counted per (raw keyword, session), combined
+    map-side.  Normalisation runs in Python, so it is applied only to the
+    distinct raw spellings, and that small mapping is joined back; the
+    optimizer broadcasts it when its measured size is small.
     """
     searches = counted_actions(raw, start, end).where(F.col("search_keyword").isNotNull())
     grouped = searches.groupBy("search_keyword", "session_id").agg(F.count(F.lit(1)).alias("n"))
-    return grouped.select(normalise_keyword("search_keyword").alias("keyword"), "session_id", "n").where(
+    spellings = grouped.select("search_keyword").distinct()
+    mapping = spellings.select("search_keyword", normalise_keyword("search_keyword").alias("keyword")).where(
         F.col("keyword").isNotNull()
     )
+    return grouped.join(mapping, "search_keyword").select("keyword", "session_id", "n")
 
 
 def keyword_search_counts(raw: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
