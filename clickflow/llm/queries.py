@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import ngram_model
+from clickflow.llm import ngram_model, quality_rules, source_mix
+from clickflow.session import materialise
 from clickflow.sources.tables import table_path
 
 
@@ -34,3 +35,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, base rules and the risk-controlled verdict of every document."""
+    measured = quality_rules.measure(_table(spark, folder, "documents").select("doc_id", "lang", "text"))
+    narrow = materialise(measured.withColumn("doc", F.struct("doc.doc_id", "doc.lang")))
+    judged = quality_rules.judge(narrow, quality_rules.calibrate(narrow, _table(spark, folder, "labels")))
+    return judged.select("doc.doc_id", *quality_rules.MEASURES, "base_failed", "kept")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    planned = source_mix.plan_copies(_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    return planned.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
