@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import ngram_model, quality_rules, source_mix
+from clickflow.llm import html_text, ngram_model, packing, quality_model, quality_rules, source_mix, token_files, tokens
+from clickflow.llm.shared_files import new_folder
 from clickflow.session import materialise
 from clickflow.sources.tables import table_path
 
@@ -49,3 +52,35 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""
     planned = source_mix.plan_copies(_table(spark, folder, "documents").select("doc_id", "text", "source"))
     return planned.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of every document to be of good quality, learned from two thirds of the labelled ones."""
+    docs, held_out = _table(spark, folder, "documents"), _fold(3) == 1
+    model = quality_model.fit(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = quality_model.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract(_table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut into power-of-two sequences of at most 2048 ids."""
+    encoder = tokens.word_encoder(_tokenizer("word_bpe_49k.json"))
+    pieces = packing.pack(_table(spark, folder, "documents"), encoder, end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as read back from compressed token files written in id order."""
+    encoder = tokens.byte_level_encoder(_tokenizer("byte_bpe_50k.json"))
+    to = new_folder(spark, "token-files")
+    files = token_files.write_tokens(_table(spark, folder, "documents"), encoder, end_id=0, folder=to)
+    return token_files.read_tokens(spark, to, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
