@@ -1,13 +1,7 @@
 """Identity stitching: user ids linked by sharing a session, transitively.
 
-The link graph is kept bipartite (user ids and sessions) instead of
-emitting every pair of users within a session, so a session with many
-users costs one row per user, not one per pair.  Components are found by
-min-label propagation: each session takes the smallest label of its users,
-each user the smallest label of its sessions, until nothing changes.  Each
-round is two aggregations over the (user, session) links of sessions with
-two or more users; labels are checkpointed every round so the plan does not
-grow.  Sessions with a single user link nothing and are dropped up front.
+Every user of a session is linked to the session's smallest user id, so a
+session with many users costs one link per user, not one per pair.
 """
 
 from __future__ import annotations
@@ -15,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.operators.components import connected_components
 from clickflow.session import materialise
 
-MAX_ROUNDS = 200
-
 
 def user_session_links(raw: DataFrame) -> DataFrame:
     """Distinct (user_id, session_id) pairs with a known user."""
@@ -29,27 +22,12 @@ def user_session_links(raw: DataFrame) -> DataFrame:
     )
 
 
-def identity_groups(raw: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def identity_groups(raw: DataFrame) -> DataFrame:
     """One row per known user id: ``group_id`` (smallest id in its component) and ``size``."""
     links = materialise(user_session_links(raw))
-    shared = links.groupBy("session_id").agg(F.count(F.lit(1)).alias("_users")).where(F.col("_users") > 1)
-    edges = materialise(links.join(shared.select("session_id"), "session_id", "left_semi"))
-    labels = materialise(edges.select("user_id").distinct().withColumn("label", F.col("user_id")))
-    for _ in range(max_rounds):
-        session_label = edges.join(labels, "user_id").groupBy("session_id").agg(F.min("label").alias("label"))
-        proposed = edges.join(session_label, "session_id").groupBy("user_id").agg(F.min("label").alias("label"))
-        updated = materialise(
-            labels.alias("o")
-            .join(proposed.alias("p"), "user_id")
-            .select("user_id", F.least(F.col("o.label"), F.col("p.label")).alias("label"), (F.col("p.label") < F.col("o.label")).alias("_moved"))
-        )
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
-    users = links.select("user_id").distinct()
-    grouped = users.join(labels, "user_id", "left").select("user_id", F.coalesce("label", "user_id").alias("group_id"))
+    shared = links.groupBy("session_id").agg(F.min("user_id").alias("first"), F.max("user_id").alias("last")).where("first < last")
+    edges = links.join(shared.select("session_id", "first"), "session_id").select("user_id", "first")
+    groups = connected_components(edges).select(F.col("node").alias("user_id"), F.col("component").alias("group_id"))
+    grouped = links.select("user_id").distinct().join(groups, "user_id", "left").select("user_id", F.coalesce("group_id", "user_id").alias("group_id"))
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
     return grouped.join(sizes, "group_id").select("user_id", "group_id", "size")

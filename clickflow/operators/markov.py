@@ -3,25 +3,20 @@
 Transition probabilities come from the transition counts of all sessions.
 A page with no outgoing transition moves to every occurring page with equal
 probability, and with probability ``1 - damping`` every step jumps to a
-uniformly chosen page, which makes the chain irreducible.  The stationary
-distribution is found by power iteration over the sparse transition table.
+uniformly chosen page, which makes the chain irreducible.
 
-The log is reduced on Spark to one row per observed page pair.  When that
-table is no larger than ``MAX_LOCAL_PAIRS`` rows (checked with a count
-before anything is collected) it is small enough to iterate in memory on
-the driver with numpy, to machine precision in milliseconds.  Larger chains
-iterate on Spark: each round is one join of the current shares with the
-transitions and one aggregation by target page, so a round costs the number
-of observed pairs, never pages squared, and shares are checkpointed every
-round.
+Both kinds of jump add the same amount to every page, so the shares are
+proportional to the solution of ``y = 1 + damping * inflow(y)``.  That is
+iterated on Spark: a round is one join of the values with the observed page
+pairs and one aggregation by target page.  It starts from the observed
+visits, which are close to the result.  Several rounds are planned between
+checkpoints, and at each one the values are scaled to the sum they must have.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,78 +24,43 @@ from clickflow.operators.pages import page_transition_counts
 from clickflow.session import materialise
 
 DAMPING = 0.85
-MAX_LOCAL_PAIRS = 2_000_000
-
-
-def _local_shares(spark, counts: DataFrame, damping: float, tol: float, max_rounds: int) -> DataFrame:
-    rows = counts.select("from_page", "to_page", "transitions").collect()
-    src = np.array([r[0] for r in rows], dtype=np.int64)
-    dst = np.array([r[1] for r in rows], dtype=np.int64)
-    cnt = np.array([r[2] for r in rows], dtype=np.float64)
-    pages, inverse = np.unique(np.concatenate([src, dst]), return_inverse=True)
-    n = len(pages)
-    if n == 0:
-        return spark.createDataFrame([], "page_id bigint, share double")
-    a, b = inverse[: len(src)], inverse[len(src):]
-    out = np.bincount(a, weights=cnt, minlength=n)
-    p = cnt / out[a]
-    dangling = out == 0
-    pi = np.full(n, 1.0 / n)
-    for _ in range(max_rounds):
-        nxt = (1.0 - damping) / n + damping * (np.bincount(b, weights=pi[a] * p, minlength=n) + pi[dangling].sum() / n)
-        change = np.abs(nxt - pi).sum()
-        pi = nxt
-        if change < tol:
-            break
-    pi = pi / pi.sum()
-    return spark.createDataFrame([(int(x), float(y)) for x, y in zip(pages, pi)], "page_id bigint, share double")
+ROUNDS_PER_CHECKPOINT = 4
 
 
-def stationary_shares(counts: DataFrame, damping: float = DAMPING, tol: float = 1e-13, max_rounds: int = 1000) -> DataFrame:
+def stationary_shares(counts: DataFrame, damping: float = DAMPING, tolerance: float = 1e-8) -> DataFrame:
     """Stationary shares of the chain given ``from_page, to_page, transitions``.
 
-    Iterates until the L1 change of the share vector falls below ``tol``;
-    since each round contracts the error by ``damping``, the remaining
-    error is then at most ``tol * damping / (1 - damping)``.
+    Each round shrinks the error by ``damping`` at least, so the result is
+    within ``tolerance`` (summed over pages) once a round changes the values
+    by less than ``tolerance * (1 - damping)`` of their sum.
     """
-    counts = materialise(counts.select("from_page", "to_page", "transitions"))
-    if counts.count() <= MAX_LOCAL_PAIRS:
-        return _local_shares(counts.sparkSession, counts, damping, tol, max_rounds)
-    pages = materialise(
-        counts.select(F.col("from_page").alias("page_id"))
-        .union(counts.select(F.col("to_page").alias("page_id")))
-        .distinct()
-    )
-    n = pages.count()
-    if n == 0:
-        return pages.select("page_id", F.lit(0.0).alias("share"))
-    out_total = counts.groupBy("from_page").agg(F.sum("transitions").alias("_out"))
-    probs = materialise(
-        counts.join(out_total, "from_page").select(
-            "from_page", "to_page", (F.col("transitions") / F.col("_out")).alias("p")
-        )
-    )
-    has_out = out_total.select(F.col("from_page").alias("page_id"))
-    dangling = materialise(pages.join(has_out, "page_id", "left_anti"))
-    shares = materialise(pages.select("page_id", F.lit(1.0 / n).alias("share")))
-    jump = (1.0 - damping) / n
-    for _ in range(max_rounds):
-        lost = dangling.join(shares, "page_id").agg(F.sum("share")).first()[0] or 0.0
-        flow_in = probs.join(shares.withColumnRenamed("page_id", "from_page"), "from_page").groupBy(
-            F.col("to_page").alias("page_id")
-        ).agg(F.sum(F.col("share") * F.col("p")).alias("_in"))
-        base = jump + damping * lost / n
-        nxt = materialise(
-            pages.join(flow_in, "page_id", "left")
-            .join(shares.withColumnRenamed("share", "_old"), "page_id")
-            .select("page_id", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("share"), "_old")
-        )
-        change = nxt.agg(F.sum(F.abs(F.col("share") - F.col("_old")))).first()[0]
-        shares = nxt.drop("_old")
-        if change is None or change < tol or math.isnan(change):
-            break
-    total = shares.agg(F.sum("share")).first()[0]
-    return shares.select("page_id", (F.col("share") / F.lit(total)).alias("share"))
+    left = counts.groupBy("from_page").agg(F.sum("transitions").alias("_out"))
+    moves = materialise(counts.join(left, "from_page").select("from_page", "to_page", (F.col("transitions") / F.col("_out")).alias("p"), "transitions"))
+    ends = moves.select(F.col("from_page").alias("page_id"), F.lit(0).alias("n"), F.lit(1).alias("leads_on"))
+    visits = ends.union(moves.select("to_page", "transitions", F.lit(0))).groupBy("page_id").agg(F.sum("n").alias("n"), F.max("leads_on").alias("leads_on"))
+    totals = visits.agg(F.count("*").alias("pages"), F.sum("n").alias("visits")).first()
+    if not totals.pages:
+        return visits.select("page_id", F.lit(0.0).alias("share"))
+    scale = totals.pages / (1 - damping) / totals.visits
+    values = materialise(visits.select("page_id", "leads_on", (F.col("n") * scale).alias("y"), F.lit(0.0).alias("old")))
+    limit = ROUNDS_PER_CHECKPOINT + math.ceil(math.log(tolerance * (1 - damping) ** 2 / 2) / math.log(damping))
+    for _ in range(0, limit, ROUNDS_PER_CHECKPOINT):
+        for _ in range(ROUNDS_PER_CHECKPOINT):
+            inflow = (
+                moves.join(values.select(F.col("page_id").alias("from_page"), "y"), "from_page")
+                .groupBy(F.col("to_page").alias("page_id"))
+                .agg(F.sum(F.col("y") * F.col("p")).alias("inflow"))
+            )
+            values = values.join(inflow, "page_id", "left").select(
+                "page_id", "leads_on", (1 + damping * F.coalesce("inflow", F.lit(0.0))).alias("y"), F.col("y").alias("old")
+            )
+        values = materialise(values)
+        total, passed_on, change = values.agg(F.sum("y"), F.sum(F.col("y") * F.col("leads_on")), F.sum(F.abs(F.col("y") - F.col("old")))).first()
+        if change <= tolerance * (1 - damping) * total:
+            return values.select("page_id", (F.col("y") / total).alias("share"))
+        fit = totals.pages / (total - damping * passed_on)
+        values = values.withColumn("y", F.col("y") * fit)
+    raise RuntimeError("the page shares did not settle; the transition counts must be positive numbers")
 
 
 def page_flow_stationary(raw: DataFrame, damping: float = DAMPING) -> DataFrame:

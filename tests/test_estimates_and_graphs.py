@@ -9,6 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from clickflow.operators import approx, categories, identity, keywords, learning, markov, pages, sessions
+from clickflow.operators.components import connected_components
 from clickflow.sources.tables import ShopTables
 from fixtures import actions
 
@@ -50,6 +51,7 @@ def test_quantiles_within_rank_error(spark, folders):
         for col, v in ((0, r.visit_length), (1, r.step_length)):
             share = (day[:, col] <= v).sum() / n
             assert share >= r.quantile - 0.01 - 1.0 / n
+            assert (day[:, col] < v).sum() / n <= r.quantile + 0.01 + 1.0 / n
 
 
 def test_top_keywords_bounds(spark, folders):
@@ -96,17 +98,24 @@ def test_chain_shares_match_dense_solve(spark, folders):
         assert abs(got[page] - pi[i]) <= 1e-6 * pi[i]
 
 
-def test_distributed_chain_iteration_agrees(spark):
-    counts = spark.createDataFrame([(1, 2, 3), (2, 1, 1), (2, 3, 1), (3, 1, 2), (4, 1, 1)], "from_page bigint, to_page bigint, transitions bigint")
-    local = {r.page_id: r.share for r in markov.stationary_shares(counts).collect()}
-    saved = markov.MAX_LOCAL_PAIRS
-    markov.MAX_LOCAL_PAIRS = 0
-    try:
-        spread = {r.page_id: r.share for r in markov.stationary_shares(counts, tol=1e-3).collect()}
-    finally:
-        markov.MAX_LOCAL_PAIRS = saved
-    for k in local:
-        assert abs(local[k] - spread[k]) < 1e-2
+def test_chain_with_dead_end_matches_power_iteration(spark):
+    moves = [(1, 2, 3), (2, 1, 1), (2, 3, 1), (3, 1, 2), (4, 1, 1), (1, 5, 2)]  # nothing leads on from page 5
+    m = np.zeros((5, 5))
+    for a, b, n in moves:
+        m[a - 1, b - 1] = n
+    m[4] = 1
+    m /= m.sum(axis=1, keepdims=True)
+    share = np.full(5, 0.2)
+    for _ in range(300):
+        share = 0.03 + 0.85 * share @ m
+    got = dict(markov.stationary_shares(spark.createDataFrame(moves, "from_page bigint, to_page bigint, transitions bigint")).collect())
+    assert np.allclose([got[p] for p in range(1, 6)], share, rtol=1e-6)
+
+
+def test_long_chain_of_users_is_one_group(spark):
+    edges = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(900, 800), (800, 900), (700, 700)], "a long, b long"))
+    got = dict(connected_components(edges).collect())
+    assert got == {i: 0 for i in range(301)} | {800: 800, 900: 800}
 
 
 def test_purchase_propensity_quality(spark, folders):
@@ -125,4 +134,4 @@ def test_recommendations_are_unseen(spark, folders):
     seen = learning.category_feedback(raw).select("user_id", "category_id")
     assert recs.join(seen, ["user_id", "category_id"]).count() == 0
     per_user = recs.groupBy("user_id").count().collect()
-    assert all(r["count"] <= 10 for r in per_user)
+    assert per_user and all(r["count"] <= 10 for r in per_user)
