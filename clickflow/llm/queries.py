@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import html_text, ngram_model, packing, quality_model, quality_rules, source_mix, token_files, tokens
+from clickflow.llm import html_text, near_copies, ngram_model, packing, quality_model, quality_rules, source_mix, token_files, tokens, vector_graph
 from clickflow.llm.shared_files import new_folder
 from clickflow.session import materialise
 from clickflow.sources.tables import table_path
@@ -84,3 +84,13 @@ def token_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     to = new_folder(spark, "token-files")
     files = token_files.write_tokens(_table(spark, folder, "documents"), encoder, end_id=0, folder=to)
     return token_files.read_tokens(spark, to, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return near_copies.groups(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    return vector_graph.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
