@@ -197,7 +197,11 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, key: str = "vec_id
                 yield pa.record_batch([pa.array(ids[ask]), pa.array(names[found[ask, place]]), pa.array(value[ask, place])], names=["query_id", "name", "near"])
 
     # Each block of queries goes to each shard of its dimension: the stated queries against all rows.
-    met = packed.join(graphs, F.col("ask_dims") == F.col("dims")).select("ids", "asked", "dims", "names", "vectors", "rows", "links")
+    shards = (graphs.agg(F.max("shard")).first()[0] or 0) + 1
+    name = lambda dims, shard: F.concat_ws("/", F.col(dims).cast("string"), F.col(shard).cast("string"))
+    sent = packed.withColumn("to", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).select("ids", "asked", name("ask_dims", "to").alias("place"))
+    met = sent.repartition(shards, "place").join(graphs.withColumn("place", name("dims", "shard")).repartition(shards, "place"), "place")
+    met = met.select("ids", "asked", "dims", "names", "vectors", "rows", "links")
     found = met.mapInArrow(walk, "query_id long, name long, near float")
     best = found.withColumn("place", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("near"), "name"))).where(F.col("place") <= k + 1)
     product = F.aggregate(F.zip_with("asked", "vector", lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
