@@ -37,19 +37,25 @@ def _characters(text: Column, some: str) -> Column:
     return F.length(text) - F.length(F.translate(text, some, ""))
 
 
+def _once(value: Column) -> Column:
+    """The same value, but a step that holds it is neither repeated inside later expressions nor moved into filters.
+
+    Spark does not merge steps whose result could depend on the row's place.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, value)
+
+
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Each document as column `doc`, with its counts and rule shares.
 
     Phrases are three-word windows; their hashes are sorted within the row,
-    so equal ones stand together and no row is exploded or shuffled.  Columns
-    used more than once are kept as steps of their own, which Spark then
-    computes once.
+    so equal ones stand together and no row is exploded or shuffled.
     """
     body = F.coalesce(F.col("doc").getField(text), F.lit(""))
     has_word = lambda line: F.length(F.translate(line, " \t\n\x0b\x0c\r", "")) > 0
     split = docs.select(F.struct("*").alias("doc")).select(
         "doc",
-        F.array_remove(F.split(body, SPACE), "").alias("words"),
+        _once(F.array_remove(F.split(body, SPACE), "")).alias("words"),
         F.filter(F.split(body, "\n"), has_word).alias("lines"),
         F.length(F.translate(body, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         _characters(body, SYMBOLS).cast("long").alias("n_symbols"),
@@ -65,7 +71,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.sort_array(windows).alias("windows"),
+        _once(F.sort_array(windows)).alias("windows"),
     )
     same = lambda x, k: x["hash"] == F.get("windows", k)["hash"]
     repeated = F.filter("windows", lambda x, k: F.coalesce(same(x, k - 1), F.lit(False)) | F.coalesce(same(x, k + 1), F.lit(False)))
@@ -76,7 +82,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda a, i: F.struct(i.alias("last"), (a["n"] + F.least(F.lit(3), i - a["last"])).alias("n")),
         lambda a: a["n"],
     )
-    counted = counts.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
+    counted = counts.withColumn("n_repeat_words", _once(F.coalesce(covered, F.lit(0)).cast("long")))
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole)), F.lit(0.0))
     return counted.select(
         "doc",
