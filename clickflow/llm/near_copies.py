@@ -39,8 +39,8 @@ from clickflow.session import materialise
 BAND_RATIO = 1.5
 BLOCK = 4096
 SKETCH_WORDS = 16
-#: Time to compare two sketches, relative to writing and shuffling one index entry.
-PAIR_COST = 0.02
+#: Cost of comparing two sketches, relative to storing and shuffling one index entry.
+PAIR_COST = 0.005
 
 
 def bands(largest: int) -> list[int]:
@@ -60,11 +60,11 @@ def most_different(total: int, percent: int) -> int:
 def allocate(first: int, end: int, percent: int, docs: int) -> tuple[int, int]:
     """Segments of the band of sizes ``first`` to ``end`` - 1, and how many index one-shingle deletions."""
     needed = most_different(2 * (end - 1), percent) + 1
-    smallest = max(1.0, first * percent / 100)
+    usual = (first + end) / 2
 
     def cost(deletions: int) -> float:
         segments = needed - deletions
-        filled = smallest / segments
+        filled = usual / segments
         empty, nearly = math.exp(-filled), math.exp(-filled) * (1 + filled)
         entries = segments - deletions + deletions * (filled + 2)
         return entries + PAIR_COST * docs * ((segments - deletions) * empty**2 + deletions * nearly**2)
@@ -228,9 +228,9 @@ def groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_i
     prints = materialise(_prints(plain, words, percent))
     linkable = prints.where("n > 0 and id is not null")
     same = linkable.groupBy("n", "h1", "h2").agg(F.min("id").alias("leader"))
-    leaders = materialise(linkable.join(same.select(F.col("leader").alias("id")).distinct(), "id", "left_semi"))
-    sketches = leaders.select("id", "n", "sketch")
-    buckets = materialise(_buckets(leaders))
+    leaders = materialise(same.select(F.col("leader").alias("id")).distinct())
+    sketches = linkable.select("id", "n", "sketch").join(leaders, "id", "left_semi")
+    buckets = materialise(_buckets(linkable.select("id", "entries").join(leaders, "id", "left_semi")))
 
     first = materialise(_possible_pairs(buckets.join(sketches, "id").withColumn("component", F.col("id")), percent, every=False))
     ends = first.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -262,7 +262,11 @@ def groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_i
 
 
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest id stays."""
-    first = groups(docs, words, percent, key, text).where(F.col(key) == F.col("component_id")).select(F.col(key).alias("kept_id")).distinct()
-    one = docs.join(first, F.col(key).cast("long") == F.col("kept_id"), "left_semi").dropDuplicates([key])
-    return one.unionAll(docs.where(F.col(key).isNull()))
+    """The documents without near copies: of each group the one with the smallest id stays.
+
+    The dropped ids are fewer than the kept ones, so the texts are only
+    shuffled where even those are too many to broadcast.  Rows without an id
+    stay, and so do all rows of the id that stays.
+    """
+    dropped = groups(docs, words, percent, key, text).where(F.col(key) > F.col("component_id")).select(F.col(key).alias("dropped_id"))
+    return docs.join(dropped, F.col(key).cast("long") == F.col("dropped_id"), "left_anti")
