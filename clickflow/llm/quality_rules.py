@@ -52,7 +52,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     so equal ones stand together and no row is exploded or shuffled.
     """
     body = F.coalesce(F.col("doc").getField(text), F.lit(""))
-    has_word = lambda line: F.length(F.translate(line, " \t\n\x0b\x0c\r", "")) > 0
+    has_word = lambda line: F.length(F.translate(line, " \t\n\x0b\x0c\r", "")) > 0
     split = docs.select(F.struct("*").alias("doc")).select(
         "doc",
         _once(F.array_remove(F.split(body, SPACE), "")).alias("words"),
@@ -61,7 +61,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         _characters(body, SYMBOLS).cast("long").alias("n_symbols"),
         _characters(body, CAPITALS).alias("n_capitals"),
     )
-    window = lambda i: F.struct(F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("hash"), i.alias("at"))
+    window = lambda i: F.struct(F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("hash"), i.alias("at"))
     windows = F.when(F.size("words") >= 3, F.transform(F.sequence(F.lit(0), F.size("words") - 3), window))
     counts = split.select(
         "doc",
@@ -73,7 +73,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _once(F.sort_array(windows)).alias("windows"),
     )
-    same = lambda x, k: x["hash"] == F.get("windows", k)["hash"]
+    same = lambda x, k: x["hash"] == F.get("windows", k)["hash"]
     repeated = F.filter("windows", lambda x, k: F.coalesce(same(x, k - 1), F.lit(False)) | F.coalesce(same(x, k + 1), F.lit(False)))
     starts = F.sort_array(F.transform(repeated, lambda x: x["at"]))
     covered = F.aggregate(
@@ -83,7 +83,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda a: a["n"],
     )
     counted = counts.withColumn("n_repeat_words", _once(F.coalesce(covered, F.lit(0)).cast("long")))
-    share = lambda part, whole: F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole)), F.lit(0.0))
+    share = lambda part, whole: F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole)), F.lit(0.0))
     return counted.select(
         "doc",
         *MEASURES,

@@ -188,7 +188,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, key: str = "vec_id
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for row in b.to_pylist():
-                read = lambda x, kind, d=row["dims"]: np.frombuffer(x, kind).reshape(-1, d)
+                read = lambda x, kind, d=row["dims"]: np.frombuffer(x, kind).reshape(-1, d)
                 data, asked = read(row["vectors"], np.float32), read(row["asked"], np.float32)
                 names, ids = np.frombuffer(row["names"], np.int64), np.frombuffer(row["ids"], np.int64)
                 levels = [(np.frombuffer(r, np.int32), np.frombuffer(x, np.int32).reshape(-1, 2 * LINKS)) for r, x in zip(row["rows"], row["links"], strict=True)]
@@ -198,7 +198,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, key: str = "vec_id
 
     # Each block of queries goes to each shard of its dimension: the stated queries against all rows.
     shards = (graphs.agg(F.max("shard")).first()[0] or 0) + 1
-    name = lambda dims, shard: F.concat_ws("/", F.col(dims).cast("string"), F.col(shard).cast("string"))
+    name = lambda dims, shard: F.concat_ws("/", F.col(dims).cast("string"), F.col(shard).cast("string"))
     sent = packed.withColumn("to", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).select("ids", "asked", name("ask_dims", "to").alias("place"))
     met = sent.repartition(shards, "place").join(graphs.withColumn("place", name("dims", "shard")).repartition(shards, "place"), "place")
     met = met.select("ids", "asked", "dims", "names", "vectors", "rows", "links")
