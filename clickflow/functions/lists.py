@@ -11,12 +11,15 @@ def _col(c: str | Column) -> Column:
 
 
 def id_list_is_valid(c: str | Column) -> Column:
-    """True when every token of the list is empty or a decimal integer.
+    """True when every token of the list is empty or a decimal integer that fits a bigint.
 
-    Tokens are separated by commas, so this holds exactly when the text has
-    nothing but digits and commas; null text is an empty list.
+    Tokens are separated by commas, so the text has nothing but digits and
+    commas; only tokens of 19 digits or more are read to see whether they
+    fit.  Null text is an empty list.
     """
-    return F.coalesce(_col(c).rlike(r"^[0-9,]*$"), F.lit(True))
+    digits = F.coalesce(_col(c).rlike(r"^[0-9,]*$"), F.lit(True))
+    long = F.coalesce(_col(c).rlike("[1-9][0-9]{18}"), F.lit(False))
+    return digits & (~long | ~F.exists(try_parse_id_list(c), lambda x: x.isNull()))
 
 
 def _as_array(c: str | Column, element: str, strict: bool) -> Column:

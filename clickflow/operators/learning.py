@@ -48,6 +48,7 @@ def session_features(raw: DataFrame) -> DataFrame:
     agg = flagged.groupBy("session_id").agg(
         F.max(F.col("_pay").cast("int")).alias("label"),
         F.min("action_time").alias("start_time"),
+        F.min(browse).alias("browse_start"),
         F.count_if(~F.col("_pay")).alias("steps"),
         F.timestamp_diff("SECOND", F.min(browse), F.max(browse)).alias("duration"),
         F.count_if(~F.col("_pay") & F.col("click_category_id").isNotNull()).alias("clicks"),
@@ -61,7 +62,7 @@ def session_features(raw: DataFrame) -> DataFrame:
         F.col("label").cast("double").alias("label"),
         "start_time",
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in ["steps", "duration", "clicks", "orders", "order_items", "searches", "pages"]],
-        F.hour("start_time").cast("double").alias("start_hour"),
+        F.coalesce(F.hour("browse_start"), F.lit(0)).cast("double").alias("start_hour"),
         (F.col("orders") > 0).cast("double").alias("has_order"),
         F.log1p(F.col("steps").cast("double")).alias("log_steps"),
     )

@@ -51,6 +51,16 @@ def read_clean(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_ACTION_SCHEMA).parquet(path).select(*CLEAN_ACTION_COLUMNS)
 
 
+def write_quarantine(raw: DataFrame, path: str) -> None:
+    """Replace the quarantine table with the invalid rows of ``raw``, partitioned by load date."""
+    sinks.replace_table(ingest.quarantine_actions(raw), path, ["date"])
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    schema = _with_field(RAW_ACTION_SCHEMA, "reason", StringType())
+    return spark.read.schema(schema).parquet(path).select(*RAW_ACTION_COLUMNS, "reason")
+
+
 def ingest_actions(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Validate and type the raw log into a clean table partitioned by load date.
 
@@ -58,7 +68,7 @@ def ingest_actions(raw: DataFrame, clean_path: str, quarantine_path: str) -> Dat
     Returns the clean table as written.
     """
     sinks.replace_table(ingest.clean_actions(raw), clean_path, ["date"])
-    sinks.replace_table(ingest.quarantine_actions(raw), quarantine_path)
+    write_quarantine(raw, quarantine_path)
     return read_clean(raw.sparkSession, clean_path)
 
 
@@ -66,18 +76,23 @@ def reload_action_dates(raw: DataFrame, dates: list[str], clean_path: str, quara
     """Re-ingest the raw rows of the listed load dates, replacing only those partitions.
 
     The raw rows are filtered on the partition column, so only those dates
-    are read.  Each listed date without raw rows ends as an empty partition.
+    are read.  A listed date that has no valid rows any more ends as an empty
+    partition of the clean table, one without invalid rows as an empty one of
+    the quarantine.
     Both writes replace whole partitions, so a restart gives the same table.
     """
     spark = raw.sparkSession
     wanted = sorted({str(d) for d in dates})
     chosen = raw.where(F.col("date").isin(wanted))
-    sinks.replace_partitions(ingest.clean_actions(chosen), clean_path, ["date"])
-    sinks.replace_partitions(ingest.quarantine_actions(chosen), quarantine_path, ["date"])
-    present = {r["date"] for r in chosen.select("date").distinct().collect()}
-    for day in wanted:
-        if day not in present:
-            sinks.empty_partition(spark, clean_path, CLEAN_DDL, "date", day)
+    for rows, path, ddl in (
+        (ingest.clean_actions(chosen), clean_path, CLEAN_DDL),
+        (ingest.quarantine_actions(chosen), quarantine_path, QUARANTINE_DDL),
+    ):
+        sinks.replace_partitions(rows, path, ["date"])
+        present = {str(r["date"]) for r in rows.select("date").distinct().collect()}  # listed dates at most
+        for day in wanted:
+            if day not in present:
+                sinks.empty_partition(spark, path, ddl, "date", day)
     return read_clean(spark, clean_path).where(F.col("date").isin([F.lit(d).cast("date") for d in wanted]))
 
 

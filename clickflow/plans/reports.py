@@ -14,7 +14,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from clickflow.functions.buckets import STEP_BUCKETS, VISIT_BUCKETS
 from clickflow.functions.times import parse_action_time, time_keys
@@ -22,7 +21,7 @@ from clickflow.operators import approx, categories, identity, ingest, keywords,
 from clickflow.operators.cohort import Cohort
 from clickflow.plans import jobs, params
 from clickflow.plans import sql as q
-from clickflow.schema import RAW_ACTION_COLUMNS, RAW_ACTION_SCHEMA
+from clickflow.schema import RAW_ACTION_COLUMNS
 from clickflow.session import scratch_path
 from clickflow.sources import sinks
 from clickflow.sources.tables import ShopTables
@@ -323,11 +322,9 @@ INGEST_ACTIONS_SQL = _CLEAN_SELECT_SQL
 
 def quarantine_bad_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected raw rows with their reason, as written by the ingest job."""
-    raw = _tables(spark, folder).actions
-    base = _workspace(spark, "ingest")
-    jobs.ingest_actions(raw, f"{base}/clean", f"{base}/quarantine")
-    schema = StructType([*RAW_ACTION_SCHEMA.fields, StructField("reason", StringType())])
-    return spark.read.schema(schema).parquet(f"{base}/quarantine")
+    path = f"{_workspace(spark, 'ingest')}/quarantine"
+    jobs.write_quarantine(_tables(spark, folder).actions, path)
+    return jobs.read_quarantine(spark, path)
 
 
 QUARANTINE_BAD_ACTIONS_SQL = f"""

@@ -41,15 +41,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, choosing a scratch one only if unset.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used
-    as it is.  Local runs and tests without it get a fresh folder under the
-    system temporary directory.
+    On a cluster ``spark.checkpoint.dir`` must name a folder that all
+    executors share.  Only local runs and tests without it get a fresh folder
+    under the system temporary directory.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     if not configured:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="clickflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)

@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from clickflow.plans import jobs as batch_jobs
 from clickflow.plans import sql as q
-from clickflow.schema import CLEAN_ACTION_SCHEMA, RAW_ACTION_COLUMNS, SESSION_SUMMARY_SCHEMA
+from clickflow.schema import CLEAN_ACTION_SCHEMA, RAW_ACTION_COLUMNS, RAW_ACTION_SCHEMA, SESSION_SUMMARY_SCHEMA
 from clickflow.session import scratch_path
 from clickflow.sources.tables import ShopTables, table_path
 from clickflow.streaming import jobs
@@ -41,7 +41,7 @@ def stream_ingest_actions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedupe_actions(spark: SparkSession, folder: str) -> DataFrame:
     base = _workspace(spark, "stream_dedupe")
     jobs.stream_dedupe(_actions_stream(spark, folder), f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table").select(*RAW_ACTION_COLUMNS)
+    return spark.read.schema(RAW_ACTION_SCHEMA).parquet(f"{base}/table").select(*RAW_ACTION_COLUMNS)
 
 
 STREAM_DEDUPE_ACTIONS_SQL = "SELECT DISTINCT * FROM user_visit_action"

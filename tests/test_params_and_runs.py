@@ -61,6 +61,23 @@ def test_reload_replaces_only_listed_dates(spark):
     assert jobs.read_clean(spark, f"{base}/clean").count() == before + 3
 
 
+def test_reload_clears_dates_that_lost_their_rows(spark):
+    good, late = ("s1", 1, "2019-08-02 7:00:00", 1), ("s2", 2, "2019-08-03 7:00:00", 1)
+    # Made-up faults: no time, and an order id that no bigint holds.
+    bad = {"session": "s3", "user": 3, "time": "", "page": 2, "date": "2019-08-03"}
+    long = {"session": "s4", "user": 3, "time": "2019-08-04 7:00:00", "page": 2, "orders": "7,99999999999999999999"}
+    base = tempfile.mkdtemp(prefix="reload-")
+    clean, quarantine = f"{base}/clean", f"{base}/q"
+    jobs.ingest_actions(actions(spark, [good, late, bad, long]), clean, quarantine)
+    days = lambda table: sorted(r.date if isinstance(r.date, str) else r.date.isoformat() for r in table.collect())
+    assert days(jobs.read_clean(spark, clean)) == ["2019-08-02", "2019-08-03"]
+    assert days(jobs.read_quarantine(spark, quarantine)) == ["2019-08-03", "2019-08-04"]
+    now_bad = {"session": "s1", "user": 1, "time": "", "page": 1, "date": "2019-08-02"}
+    assert jobs.reload_action_dates(actions(spark, [now_bad, late]), ["2019-08-02", "2019-08-03"], clean, quarantine).count() == 1
+    assert days(jobs.read_clean(spark, clean)) == ["2019-08-03"]
+    assert days(jobs.read_quarantine(spark, quarantine)) == ["2019-08-02", "2019-08-04"]
+
+
 def test_merge_is_idempotent(spark):
     log = golden_actions(spark)
     late = actions(spark, [("s1", 1, "2019-08-02 7:00:00", 1, "apple pie"), ("s1", 1, "2019-08-02 7:00:05", 9),
