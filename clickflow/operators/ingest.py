@@ -70,20 +70,20 @@ def quarantine_actions(raw: DataFrame) -> DataFrame:
     )
 
 
-def counted_actions(raw: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+def counted_actions(raw: DataFrame, start: str | None = None, end: str | None = None, inclusive: bool = False) -> DataFrame:
     """Rows that the session and page reports count, typed.
 
     A row counts when its session id is set and its action time parses; the
     optional bounds keep only load dates strictly between ``start`` and
-    ``end``.  Both bounds compare the zero-padded `yyyy-MM-dd` text, so the
+    ``end``, or on them too if ``inclusive``.  Both bounds compare the zero-padded `yyyy-MM-dd` text, so the
     filter is pushed into the Parquet scan.  Malformed list tokens do not
     exclude a row here; they read as null ids.
     """
     rows = raw
     if start is not None:
-        rows = rows.where(F.col("date") > F.lit(str(start)))
+        rows = rows.where(F.col("date") >= F.lit(str(start)) if inclusive else F.col("date") > F.lit(str(start)))
     if end is not None:
-        rows = rows.where(F.col("date") < F.lit(str(end)))
+        rows = rows.where(F.col("date") <= F.lit(str(end)) if inclusive else F.col("date") < F.lit(str(end)))
     rows = rows.where(F.col("session_id").isNotNull())
     typed = rows.select(*typed_columns(strict_lists=False))
     return typed.where(F.col("action_time").isNotNull())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.buckets import STEP_BUCKETS, VISIT_BUCKETS
 from clickflow.functions.times import parse_action_time, time_keys
-from clickflow.operators import approx, categories, identity, ingest, keywords, learning, markov, pages, sampling, sessions
+from clickflow.operators import approx, behaviour, categories, identity, ingest, keywords, learning, markov, pages, sampling, sessions
 from clickflow.operators.cohort import Cohort
 from clickflow.plans import jobs, params
 from clickflow.plans import sql as q
@@ -772,6 +772,18 @@ def page_flow_stationary(spark: SparkSession, folder: str) -> DataFrame:
     return markov.page_flow_stationary(_tables(spark, folder).actions)
 
 
+def category_funnel_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.category_funnel_by_day(_tables(spark, folder).actions)
+
+
+def page_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.page_dwell_times(_tables(spark, folder).actions)
+
+
+def session_keyword_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.session_keyword_affinity(_tables(spark, folder).actions)
+
+
 # -------------------------------------------------------------------- tasks
 
 
