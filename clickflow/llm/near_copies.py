@@ -6,7 +6,9 @@ band, so that by the pigeonhole principle at least one segment has the same
 content in both sets.  Some segments also index their content with any one
 shingle left out; each of these saves a segment and makes the others larger.
 A cost estimate from the number of documents divides every band's segments
-between the two kinds.
+between the two kinds.  Empty segments, which unrelated sets share by chance,
+are only indexed for the few sets whose other segments could all differ from
+those of a linked set.
 
 Texts with equal sets are joined first and go on as one.  Documents that
 share a segment meet in a bucket, where 1024-bit parity sketches, whose
@@ -41,6 +43,8 @@ BLOCK = 4096
 SKETCH_WORDS = 16
 #: Cost of comparing two sketches, relative to storing and shuffling one index entry.
 PAIR_COST = 0.005
+#: Share of sets that have to index their empty segments.
+KEEP_EMPTY = 0.05
 
 
 def bands(largest: int) -> list[int]:
@@ -60,6 +64,7 @@ def most_different(total: int, percent: int) -> int:
 def allocate(first: int, end: int, percent: int, docs: int) -> tuple[int, int]:
     """Segments of the band of sizes ``first`` to ``end`` - 1, and how many index one-shingle deletions."""
     needed = most_different(2 * (end - 1), percent) + 1
+    needed += round(2 * needed * math.exp(-(end - 1) / needed))  # makes up for segments that stay empty
     usual = (first + end) / 2
 
     def cost(deletions: int) -> float:
@@ -67,7 +72,7 @@ def allocate(first: int, end: int, percent: int, docs: int) -> tuple[int, int]:
         filled = usual / segments
         empty, nearly = math.exp(-filled), math.exp(-filled) * (1 + filled)
         entries = segments - deletions + deletions * (filled + 2)
-        return entries + PAIR_COST * docs * ((segments - deletions) * empty**2 + deletions * nearly**2)
+        return entries + PAIR_COST * KEEP_EMPTY**2 * docs * ((segments - deletions) * empty**2 + deletions * nearly**2)
 
     deletions = min(range(0, needed // 2 + 1, max(1, needed // 64)), key=cost)
     return needed - deletions, deletions
@@ -87,10 +92,16 @@ def signatures(sets: np.ndarray, percent: int, docs: int) -> np.ndarray:
         at = np.searchsorted(of, np.arange(segments + 1, dtype=np.uint64))
         names = mix(np.arange(segments, dtype=np.uint64) + np.uint64(k << 40))
         content = sums[at[1:]] - sums[at[:-1]] + names
-        out.append(mix(content))
+        filled = np.diff(at)
+        # So many differences can leave no segment with content in common; a linked set has at most `most`.
+        enough = np.minimum(filled, 1).sum() + (filled[:deletions] > 1).sum()
+        most = most_different(len(sets) + min(end - 1, len(sets) * 100 // percent), percent)
+        least = 1 if enough > most else 0
+        out.append(mix(content[filled >= least]))
         if deletions:
-            inside = slice(0, at[deletions])
-            out.append(mix(content[of[inside].astype(np.int64)] - mixed[inside]))
+            inside = of[: at[deletions]].astype(np.int64)
+            left = filled[inside] > least
+            out.append(mix((content[inside] - mixed[: at[deletions]])[left]))
     return np.unique(np.concatenate(out))
 
 
@@ -122,45 +133,53 @@ def _prints(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _buckets(prints: DataFrame) -> DataFrame:
-    """`bucket, id, members`: documents that share an index entry; buckets with the same members count once."""
+    """`bucket, set, members`: sets, named by their hash, that share an index entry; buckets with the same members count once.
+
+    A shard's entries have their upper bits in common, so only the lower
+    half is sent.  Should two entries of a shard agree in it by chance, their
+    members are compared needlessly.
+    """
     shards = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Entries go to their shard in packed arrays, which cost no row each."""
+        """Entries go to their shard in packed arrays, which cost no row each; equal sets of a batch go once."""
         for whole in batches:
             for i in range(0, whole.num_rows, 5000):
                 b = whole.slice(i, 5000)
-                parts = [np.frombuffer(x.as_py(), np.uint64) for x in b.column(1)]
-                entries, ids = np.concatenate(parts), np.repeat(b.column(0).to_numpy(), [len(p) for p in parts])
+                names, rows = np.unique(b.column(0).to_numpy(), return_index=True)
+                parts = [np.frombuffer(x.as_py(), np.uint64) for x in b.column(1).take(pa.array(rows))]
+                entries, sets = np.concatenate(parts), np.repeat(names, [len(p) for p in parts])
                 shard = (((entries >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
                 order = np.argsort(shard, kind="stable")
                 at = np.searchsorted(shard[order], np.arange(shards + 1))
-                entries, ids = entries[order], ids[order]
+                entries, sets = entries[order].astype(np.uint32), sets[order]
                 full = np.flatnonzero(np.diff(at))
-                yield pa.record_batch([pa.array(full, pa.int32()), *(pa.array([x[at[s] : at[s + 1]].tobytes() for s in full], pa.binary()) for x in (entries, ids))], names=["shard", "entries", "ids"])
+                yield pa.record_batch([pa.array(full, pa.int32()), *(pa.array([x[at[s] : at[s + 1]].tobytes() for s in full], pa.binary()) for x in (entries, sets))], names=["shard", "entries", "sets"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(np.frombuffer(e.as_py(), np.uint64), np.frombuffer(i.as_py(), np.int64)) for b in batches for e, i in zip(b.column(1), b.column(2), strict=True)]
+        parts = [(np.frombuffer(e.as_py(), np.uint32), np.frombuffer(s.as_py(), np.int64)) for b in batches for e, s in zip(b.column(1), b.column(2), strict=True)]
         if not parts:
             return
-        entries, ids = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
+        entries, sets = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
         parts.clear()
-        order = np.argsort(entries)
-        entries, ids = entries[order], ids[order]
+        order = np.lexsort((sets, entries))
+        entries, sets = entries[order], sets[order]
+        new = np.r_[True, (entries[1:] != entries[:-1]) | (sets[1:] != sets[:-1])]
+        entries, sets = entries[new], sets[new]
         first = np.flatnonzero(np.r_[True, entries[1:] != entries[:-1]])
         members = np.diff(np.r_[first, len(entries)])
-        name = np.repeat(np.add.reduceat(mix(ids), first).view(np.int64), members)  # the same members give the same name
+        name = np.repeat(np.add.reduceat(mix(sets), first).view(np.int64), members)  # the same members give the same name
         members = np.repeat(members, members)
         shared = np.flatnonzero(members > 1)
-        shared = shared[np.lexsort((ids[shared], name[shared]))]
-        new = np.r_[True, (np.diff(name[shared]) != 0) | (np.diff(ids[shared]) != 0)][: len(shared)]
+        shared = shared[np.lexsort((sets[shared], name[shared]))]
+        new = np.r_[True, (np.diff(name[shared]) != 0) | (np.diff(sets[shared]) != 0)][: len(shared)]
         shared = shared[new]
         for i in range(0, len(shared), 1 << 16):
             s = shared[i : i + (1 << 16)]
-            yield pa.record_batch([pa.array(name[s]), pa.array(ids[s]), pa.array(members[s])], names=["bucket", "id", "members"])
+            yield pa.record_batch([pa.array(name[s]), pa.array(sets[s]), pa.array(members[s])], names=["bucket", "set", "members"])
 
-    dealt = prints.select("id", "entries").mapInArrow(deal, "shard int, entries binary, ids binary")
-    return dealt.repartitionById(shards, F.col("shard")).mapInArrow(meet, "bucket long, id long, members long").distinct()
+    dealt = prints.select("h1", "entries").mapInArrow(deal, "shard int, entries binary, sets binary")
+    return dealt.repartitionById(shards, F.col("shard")).mapInArrow(meet, "bucket long, set long, members long").distinct()
 
 
 def _possible_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
@@ -227,10 +246,11 @@ def groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_i
     plain = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     prints = materialise(_prints(plain, words, percent))
     linkable = prints.where("n > 0 and id is not null")
-    same = linkable.groupBy("n", "h1", "h2").agg(F.min("id").alias("leader"))
-    leaders = materialise(same.select(F.col("leader").alias("id")).distinct())
-    sketches = linkable.select("id", "n", "sketch").join(leaders, "id", "left_semi")
-    buckets = materialise(_buckets(linkable.select("id", "entries").join(leaders, "id", "left_semi")))
+    # Rows that repeat an id can differ in text, so one id can lead several sets.
+    same = materialise(linkable.groupBy("n", "h1", "h2").agg(F.min("id").alias("leader"), F.first("sketch").alias("sketch")))
+    sketches = same.select(F.col("leader").alias("id"), "n", "sketch")
+    buckets = _buckets(linkable).join(same.select(F.col("h1").alias("set"), F.col("leader").alias("id")), "set")
+    buckets = materialise(buckets.select("bucket", "id", "members").distinct())
 
     first = materialise(_possible_pairs(buckets.join(sketches, "id").withColumn("component", F.col("id")), percent, every=False))
     ends = first.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -253,7 +273,7 @@ def groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_i
     rest = rest.join(first, ["a", "b"], "left_anti")
     more = _verified(rest, sets, percent)
 
-    copies = linkable.join(same, ["n", "h1", "h2"]).where("id > leader").select("id", "leader")
+    copies = linkable.join(same.drop("sketch"), ["n", "h1", "h2"]).where("id > leader").select("id", "leader")
     edges = F.explode(F.array(F.struct(F.col("a").alias("x"), F.col("b").alias("y"))))
     parts = [d.toDF("a", "b").select(edges.alias("e")).select("e.x", "e.y") for d in (known, more, copies)]
     found = connected_components(materialise(parts[0]).unionAll(materialise(parts[1])).unionAll(materialise(parts[2])))
