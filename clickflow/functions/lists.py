@@ -42,3 +42,9 @@ def parse_id_list(c: str | Column) -> Column:
 def try_parse_id_list(c: str | Column) -> Column:
     """Like :func:`parse_id_list` but a malformed token becomes a null element."""
     return _as_array(c, "bigint", strict=False)
+
+
+def written_ids(c: str | Column) -> Column:
+    """The list's tokens of digits alone that fit a bigint; all others, signed or spaced ones too, are left out."""
+    tokens = F.filter(F.split(F.coalesce(_col(c), F.lit("")), ","), lambda x: x.rlike(r"^[0-9]+\z"))
+    return F.filter(tokens.try_cast("array<bigint>"), lambda x: x.isNotNull())

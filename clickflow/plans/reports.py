@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.buckets import STEP_BUCKETS, VISIT_BUCKETS
 from clickflow.functions.times import parse_action_time, time_keys
-from clickflow.operators import approx, behaviour, categories, identity, ingest, keywords, learning, markov, pages, sampling, sessions
+from clickflow.operators import approx, behaviour, categories, demand, identity, ingest, keywords, learning, markov, pages, sampling, sessions
 from clickflow.operators.cohort import Cohort
 from clickflow.plans import jobs, params
 from clickflow.plans import sql as q
@@ -784,6 +784,67 @@ def session_keyword_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.session_keyword_affinity(_tables(spark, folder).actions)
 
 
+# ------------------------------------------------------- demand and loyalty
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Basket analysis of the orders in the log."""
+    return demand.products_bought_together(_tables(spark, folder).actions)
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+    WITH baskets AS (
+        SELECT row_number() OVER () AS basket, ids FROM (SELECT list_distinct({q.written_ids_sql('order_product_ids')}) AS ids FROM user_visit_action)
+        WHERE len(ids) > 0
+    ),
+    items AS (SELECT basket, unnest(ids) AS product FROM baskets),
+    alone AS (SELECT product, count(*) AS n FROM items GROUP BY 1),
+    pairs AS (
+        SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders
+        FROM items a JOIN items b ON a.basket = b.basket AND a.product < b.product GROUP BY 1, 2
+    )
+    SELECT product_a, product_b, orders, a.n AS orders_a, b.n AS orders_b,
+           orders::DOUBLE * (SELECT count(*) FROM baskets) / (a.n::DOUBLE * b.n) AS lift
+    FROM pairs JOIN alone a ON a.product = product_a JOIN alone b ON b.product = product_b
+"""
+
+
+def regional_product_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Products clicked more in one sales region than elsewhere."""
+    t = _tables(spark, folder)
+    return demand.regional_product_demand(t.actions, t.cities, ingest.typed_products(t.products))
+
+
+def user_retention_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly cohorts of new users and how many of them come back."""
+    return demand.user_retention_by_week(_tables(spark, folder).actions)
+
+
+USER_RETENTION_BY_WEEK_SQL = f"""
+    WITH weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', start_time) AS DATE) AS week FROM ({q.summary_sql()}) WHERE user_id IS NOT NULL),
+    cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY 1),
+    sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY 1)
+    SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, any_value(cohort_users) AS cohort_users,
+           count(*) AS active_users, count(*) / any_value(cohort_users) AS retention
+    FROM weeks JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY 1, 2
+"""
+
+
+def category_sell_through(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead stock: the catalogue's categories with their products' use in the log."""
+    t = _tables(spark, folder)
+    return demand.category_sell_through(t.actions, t.product_categories)
+
+
+CATEGORY_SELL_THROUGH_SQL = f"""
+    SELECT category_id, count(*) AS products,
+           count(*) FILTER (product_id IN (SELECT click_product_id FROM user_visit_action WHERE click_product_id IS NOT NULL)) AS clicked_products,
+           count(*) FILTER (product_id IN (SELECT unnest({q.written_ids_sql('order_product_ids')}) FROM user_visit_action)) AS ordered_products,
+           count(*) FILTER (product_id IN (SELECT unnest({q.written_ids_sql('pay_product_ids')}) FROM user_visit_action)) AS paid_products
+    FROM (SELECT DISTINCT category_id, product_id FROM product_category WHERE category_id IS NOT NULL) GROUP BY 1
+"""
+
+
 # -------------------------------------------------------------------- tasks
 
 

@@ -22,6 +22,14 @@ def id_list_sql(column: str) -> str:
     )
 
 
+def written_ids_sql(column: str) -> str:
+    """The tokens of a comma list that are digits alone and fit a bigint."""
+    return (
+        f"list_filter(list_transform(list_filter(string_split(coalesce({column}, ''), ','), lambda x: regexp_full_match(x, '[0-9]+')), "
+        f"lambda x: TRY_CAST(x AS BIGINT)), lambda x: x IS NOT NULL)"
+    )
+
+
 def strict_id_list_sql(column: str) -> str:
     return f"list_transform(list_filter(string_split(coalesce({column}, ''), ','), lambda x: x <> ''), lambda x: CAST(x AS BIGINT))"
 

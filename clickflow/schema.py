@@ -108,6 +108,10 @@ CONVERT_RUN_SCHEMA = StructType(
     ]
 )
 
+CITY_SCHEMA = StructType([StructField("city_id", LongType()), StructField("city_name", StringType()), StructField("region", StringType())])
+
+PRODUCT_CATEGORY_SCHEMA = StructType([StructField("product_id", LongType()), StructField("category_id", LongType())])
+
 SESSION_SUMMARY_SCHEMA = StructType(
     [
         StructField("session_id", StringType()),
@@ -137,6 +141,8 @@ TABLE_SCHEMAS = {
     "analysis_task": TASK_SCHEMA,
     "category_top_runs": CATEGORY_RUN_SCHEMA,
     "page_convert_runs": CONVERT_RUN_SCHEMA,
+    "city_info": CITY_SCHEMA,
+    "product_category": PRODUCT_CATEGORY_SCHEMA,
 }
 
 

@@ -67,3 +67,11 @@ class ShopTables:
     @property
     def convert_runs(self) -> DataFrame:
         return self._read("page_convert_runs")
+
+    @property
+    def cities(self) -> DataFrame:
+        return self._read("city_info")
+
+    @property
+    def product_categories(self) -> DataFrame:
+        return self._read("product_category")

@@ -17,6 +17,8 @@ SHOP_TABLES = [
     "analysis_task",
     "category_top_runs",
     "page_convert_runs",
+    "city_info",
+    "product_category",
 ]
 
 
