@@ -16,7 +16,9 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 SPACED_PIECES = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 BARE_PIECES = re.compile(r"[^\x20\x09-\x0D]+")
 #: Pieces kept before the dictionary starts anew, and the longest one kept.
-HELD_PIECES, LONGEST_HELD = 1_000_000, 60
+HELD_PIECES, LONGEST_HELD = 250_000, 60
+#: New pieces encoded in one call.
+TOGETHER = 500
 #: Tokenizer and known pieces by file; a worker process keeps them from task to task.
 _OPEN: dict[str, tuple] = {}
 
@@ -24,12 +26,13 @@ _OPEN: dict[str, tuple] = {}
 class PieceEncoder:
     """Encodes texts with the tokenizer in a `tokenizers` JSON file; usable in any task after pickling.
 
-    New pieces are encoded together with ``mark`` between them, a text that
-    the tokenizer always turns into one id of its own there.
+    New pieces are encoded together, and each id goes to the piece in which
+    it begins.  ``gap`` keeps a piece that has no space of its own apart from
+    the one before.
     """
 
-    def __init__(self, path: str, pieces: re.Pattern, mark: str):
-        self.path, self.pieces, self.mark = path, pieces, mark
+    def __init__(self, path: str, pieces: re.Pattern, gap: str):
+        self.path, self.pieces, self.gap = path, pieces, gap
 
     def _open(self) -> tuple:
         if self.path not in _OPEN:
@@ -42,21 +45,19 @@ class PieceEncoder:
         return np.array(self._open()[0].encode(text, add_special_tokens=False).ids, "<u4")
 
     def _encode(self, pieces: list[str]) -> dict[str, bytes]:
-        sign = self.mark.strip(" ")
-        alone = [p for p in pieces if sign in p or p.isspace()]
-        out = {p: self._ids(p).tobytes() for p in alone}
-        joined = [p for p in pieces if p not in out] if alone else pieces
-        (mark,) = self._ids(sign)
-        for i in range(0, len(joined), 50_000):
-            some = joined[i : i + 50_000]
-            ids = self._ids(self.mark.join(some))
-            ends = [*(4 * np.flatnonzero(ids == mark)).tolist(), 4 * len(ids)]
-            if len(ends) != len(some):
-                raise ValueError("the tokenizer joins pieces; other piece and mark patterns are needed")
-            data, start = ids.tobytes(), 0
-            for piece, end in zip(some, ends, strict=True):
-                out[piece] = data[start:end]
-                start = end + 4
+        out = {p: self._ids(p).tobytes() for p in pieces if p.isspace()}
+        joined = [p for p in pieces if p not in out] if out else pieces
+        for i in range(0, len(joined), TOGETHER):
+            some = joined[i : i + TOGETHER]
+            apart = [p if p[0] == " " else self.gap + p for p in some]
+            coded = self._open()[0].encode("".join(apart), add_special_tokens=False)
+            ends = np.cumsum([len(p) for p in apart])
+            begins = np.fromiter((at for at, _ in coded.offsets), np.int64, len(coded.ids))
+            piece = np.searchsorted(ends, begins, "right")
+            in_gap = begins < (ends - [len(p) for p in some])[piece]
+            data = np.array(coded.ids, "<u4")[~in_gap].tobytes()
+            at = [0, *(4 * np.searchsorted(piece[~in_gap], np.arange(len(some)), "right")).tolist()]
+            out.update((p, data[at[k] : at[k + 1]]) for k, p in enumerate(some))
         return out
 
     def encode(self, text: str | None) -> bytes:
@@ -84,4 +85,4 @@ def byte_level_encoder(path: str) -> PieceEncoder:
 
 def word_encoder(path: str) -> PieceEncoder:
     """For tokenizers that drop the white space between words."""
-    return PieceEncoder(path, BARE_PIECES, " \x01 ")
+    return PieceEncoder(path, BARE_PIECES, " ")
