@@ -233,12 +233,23 @@ def _possible_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
     return dealt.repartition(shards, "bucket", "cell").mapInArrow(compare, "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets reach the threshold."""
+def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose full sets reach the threshold; sets are built for the documents of these pairs."""
+
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for i in range(0, whole.num_rows, 1000):
+                b = whole.slice(i, 1000)
+                items = [s.view(np.int64) for s in _sets(b.column(1), words)]
+                borders = pa.array(np.cumsum([0, *map(len, items)]), pa.int32())
+                yield pa.record_batch([b.column(0), pa.ListArray.from_arrays(borders, np.concatenate(items))], names=["id", "items"])
+
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = materialise(docs.join(ends, "id", "left_semi").mapInArrow(full_sets, "id long, items array<long>"))
     left = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("a_items")), "a")
     both = left.join(sets.select(F.col("id").alias("b"), F.col("items").alias("b_items")), "b")
     same = F.size(F.array_intersect("a_items", "b_items"))
-    return both.where(100 * same >= percent * (F.size("a_items") + F.size("b_items") - same)).select("a", "b")
+    return materialise(both.where(100 * same >= percent * (F.size("a_items") + F.size("b_items") - same)).select("a", "b"))
 
 
 def groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -253,25 +264,13 @@ def groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_i
     buckets = materialise(buckets.select("bucket", "id", "members").distinct())
 
     first = materialise(_possible_pairs(buckets.join(sketches, "id").withColumn("component", F.col("id")), percent, every=False))
-    ends = first.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for i in range(0, whole.num_rows, 1000):
-                b = whole.slice(i, 1000)
-                items = [s.view(np.int64) for s in _sets(b.column(1), words)]
-                borders = pa.array(np.cumsum([0, *map(len, items)]), pa.int32())
-                yield pa.record_batch([b.column(0), pa.ListArray.from_arrays(borders, np.concatenate(items))], names=["id", "items"])
-
-    # Whoever has a possible partner has a smallest one, or is one, so these sets serve both rounds.
-    sets = materialise(plain.join(ends, "id", "left_semi").mapInArrow(full_sets, "id long, items array<long>"))
-    links = materialise(_verified(first, sets, percent))
+    links = _verified(first, plain, words, percent)
     known = connected_components(links)
     joined = buckets.join(known, F.col("id") == F.col("node"), "left").select("bucket", "id", "members", F.coalesce("component", "id").alias("component"))
     apart = joined.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     rest = _possible_pairs(joined.join(apart.select("bucket"), "bucket").join(sketches, "id"), percent, every=True)
-    rest = rest.join(first, ["a", "b"], "left_anti")
-    more = _verified(rest, sets, percent)
+    rest = materialise(rest.join(first, ["a", "b"], "left_anti"))
+    more = _verified(rest, plain, words, percent)
 
     copies = linkable.join(same.drop("sketch"), ["n", "h1", "h2"]).where("id > leader").select("id", "leader")
     edges = F.explode(F.array(F.struct(F.col("a").alias("x"), F.col("b").alias("y"))))

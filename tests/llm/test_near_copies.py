@@ -54,6 +54,17 @@ def test_groups_equal_all_pairs(spark, size, percent):
     assert got == brute_force(rows, size, percent)
 
 
+def test_chains_whose_links_only_the_second_round_finds(spark):
+    """Made-up chains c-b-a with ids c < a < b: the smallest partner of b is c, so a is in no pair of the first round."""
+    rows = []
+    for k in range(60):
+        words = [f"w{k}x{i}" for i in range(13)]
+        rows += [(3 * k + i, " ".join(words[:n])) for i, n in enumerate((11, 13, 12))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.groups(docs, 3, 90).collect()}
+    assert got == brute_force(rows, 3, 90)
+
+
 def test_deletion_segments_lose_nothing(monkeypatch):
     """With many documents the cost favours deletions; every linked pair must still share an entry."""
     r = random.Random(1)
