@@ -1,20 +1,21 @@
-"""Word language model with interpolated modified Kneser-Ney smoothing, order 2.
+"""Word language model with interpolated modified Kneser-Ney smoothing, order 3.
 
-`train` counts the corpus in three Spark passes and stores the model as
-arrays sorted by word hash, one file per shard, in the folder that all
-executors share.  `score` maps those files into each worker's memory and
-sums the log10 probabilities of whole texts.
+`train` counts the corpus in two Spark passes and stores the model as
+sorted arrays, one set of files per shard, in the folder that all executors
+share.  `score` maps those files into each worker's memory and sums the
+log10 probabilities of whole texts.
 
-The probability of word w after word v is
+The probability of word w after the words u v is
 
-    (c(v w) - D(c)) / c(v) + g(v) * P(w),    g(v) = (D1*N1 + D2*N2 + D3*N3+) / c(v)
+    (c(u v w) - D(c)) / c(u v) + g(u v) * P(w | v),    g(u v) = (D1*N1 + D2*N2 + D3*N3+) / c(u v)
 
-where N1, N2, N3+ count the distinct successors of v seen once, twice and
-more, and P(w) is the same formula over the number of distinct words found
-before w, interpolated with a uniform share for every word and one unknown
-word.  The three discounts D of each order follow from how many entries
-were counted once to four times.  A text is preceded by a start mark that is
-never predicted and followed by an end mark that is.
+where N1, N2, N3+ count the distinct successors of u v seen once, twice and
+more.  P(w | v) is the same formula over the number of distinct words found
+before v w, and P(w) over the number found before w, interpolated with a
+uniform share for every word and one unknown word.  The three discounts D of
+each order follow from how many entries were counted once to four times.  A
+text is preceded by two start marks that are never predicted and followed by
+an end mark that is.
 
 Defined cases: a null or empty text has one token, its end; a model trained
 on nothing gives every token probability 1; repeated rows count repeatedly.
@@ -32,11 +33,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.shared_files import map_array, new_folder, write_array
-from clickflow.llm.words import hash_words, text_slices
+from clickflow.llm.words import hash_words, mix, text_slices
 
 END = np.uint64(0xE0D0E0D0E0D0E0D0)
 #: Counts are merged in memory until this many distinct keys are held, then passed on.
 HELD_KEYS = 1 << 21
+#: Contexts from here on are no words; they carry a shard's totals along with its pairs.
+TOTALS = 1 << 40
 
 
 def _tokens(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -89,6 +92,55 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarr
         yield int(s), *_sum_by(key[shard == s].view(np.uint64), n[shard == s])
 
 
+def _sum_entries(context: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words after each context, in order, with the sums of their counts."""
+    order = np.lexsort((word, context))
+    context, word, n = context[order], word[order], n[order]
+    first = np.flatnonzero(np.r_[True, (context[1:] != context[:-1]) | (word[1:] != word[:-1])])
+    return context[first], word[first], np.add.reduceat(n, first)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed with all first bytes in front, then all second ones, and so on."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, size: int, dtype: type) -> np.ndarray:
+    width = np.dtype(dtype).itemsize
+    raw = pa.decompress(data, size * width, "zstd", asbytes=True)
+    return np.frombuffer(raw, np.uint8).reshape(width, size).T.copy().view(dtype).ravel()
+
+
+ENTRIES = "shard int, size long, context binary, word binary, n binary"
+
+
+def _deal(shard: np.ndarray, context: np.ndarray, word: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """One row per shard with its entries in packed arrays, which cost no row each."""
+    order = np.argsort(shard, kind="stable")
+    full, first = np.unique(shard[order], return_index=True)
+    parts = [order[a:b] for a, b in zip(first, np.r_[first[1:], len(order)], strict=True)]
+    steps = [np.diff(context[p], prepend=np.uint64(0)) for p in parts]
+    columns = [pa.array(full, pa.int32()), pa.array([len(p) for p in parts], pa.int64())]
+    columns += [pa.array([_pack(x) for x in xs], pa.binary()) for xs in (steps, [word[p] for p in parts], [n[p] for p in parts])]
+    return pa.record_batch(columns, names=["shard", "size", "context", "word", "n"])
+
+
+def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each shard of a partition with its distinct entries and their counts."""
+    held: dict[int, list] = {}
+    for b in batches:
+        for shard, size, context, word, n in zip(*(c.to_pylist() for c in b.columns), strict=True):
+            held.setdefault(shard, []).append((np.cumsum(_unpack(context, size, np.uint64)), _unpack(word, size, np.uint32), _unpack(n, size, np.int64)))
+    for shard in sorted(held):
+        parts = held.pop(shard)
+        yield shard, *_sum_entries(*(np.concatenate([p[k] for p in parts]) for k in range(3)))
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """The same numbers in the fewest bytes that hold the largest."""
+    return counts.astype(np.min_scalar_type(int(counts.max())))
+
+
 def _count_of_counts(counts: np.ndarray) -> list[int]:
     return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
 
@@ -111,10 +163,12 @@ class Model:
     shards: int
     word_base: list[int]  # position of each shard's first word; the last entry is the number of words
     tokens: int
+    triple_discounts: np.ndarray | None = None
     pair_discounts: np.ndarray | None = None
     word_discounts: np.ndarray | None = None
     pair_types: int = 0
     word_types: tuple[int, int, int] = (0, 0, 0)  # words found after one, two, more distinct words
+    context_shards: frozenset[int] = frozenset()  # shards that hold any pair of preceding words
     _open: dict = field(default_factory=dict, repr=False)
 
     def __getstate__(self):
@@ -167,12 +221,43 @@ class Model:
             out[run] = np.where(stored[at] == pairs[run], self.array("pair_n", shard)[at], 0)
         return out
 
+    def context_shard(self, contexts: np.ndarray) -> np.ndarray:
+        return ((mix(contexts) >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)).astype(np.int64)
+
+    def after_two(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per pair of preceding words: its count and its distinct successors seen once, twice, more; and how often the word followed."""
+        after, n = np.zeros((len(contexts), 4), np.int64), np.zeros(len(contexts), np.int64)
+        shards = self.context_shard(contexts)
+        order = np.argsort(shards, kind="stable")
+        for shard, run in self._runs(shards[order]):
+            if shard not in self.context_shards:
+                continue
+            rows, stored = order[run], self.array("contexts", shard)
+            at = np.minimum(np.searchsorted(stored, contexts[rows]), len(stored) - 1)
+            found = stored[at] == contexts[rows]
+            rows, at = rows[found], at[found]
+            if not len(rows):
+                continue
+            begins, followers = self.array("context_at", shard), self.array("followers", shard)
+            low, end = begins[at].astype(np.int64), begins[at + 1].astype(np.int64)
+            after[rows, :3] = self.array("context_n", shard)[at]
+            after[rows, 3] = end - low - after[rows, 1] - after[rows, 2]
+            high, word = end.copy(), words[rows]
+            for _ in range(int((end - low).max()).bit_length()):  # all binary searches side by side
+                middle = (low + high) >> 1
+                less = (low < high) & (followers[np.minimum(middle, len(followers) - 1)] < word)
+                low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+            place = np.minimum(low, len(followers) - 1)
+            n[rows] = np.where((low < end) & (followers[place] == word), self.array("follower_n", shard)[place], 0)
+        return after, n
+
     def _pair_shard(self, previous: np.ndarray) -> np.ndarray:
         """The start mark has the id after the last word and lies with the last shard."""
         return self.id_shard(np.minimum(previous, self.n_words - 1))
 
 
-def _pairs(tokens: np.ndarray, ends: np.ndarray, ids: np.ndarray, start: int) -> np.ndarray:
+def _previous(ends: np.ndarray, ids: np.ndarray, start: int) -> np.ndarray:
+    """The id before each one of the same text, the start mark before its first."""
     previous = np.empty(len(ids), np.int64)
     previous[1:] = ids[:-1]
     previous[np.r_[0, ends[:-1] + 1]] = start
@@ -206,30 +291,58 @@ def train(texts: DataFrame, text: str = "text") -> Model:
     if model.n_words >= 1 << 32:
         raise ValueError("the corpus has over 4 billion distinct words; pairs are packed into 64 bits")
 
-    def pair_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def flush() -> pa.RecordBatch:
+            context, word = (np.concatenate([h[k] for h in held]) for k in (0, 1))
+            held.clear()
+            context, word, n = _sum_entries(context, word, np.ones(len(word), np.int64))
+            return _deal(model.context_shard(context), context, word, n)
+
         for b in batches:
             for _, _, tokens, ends in _tokens(b, 0):
                 distinct, at = np.unique(tokens, return_inverse=True)
                 ids = model.word_ids(distinct)[at]
-                yield (_pairs(tokens, ends, ids, model.n_words) << 32 | ids).view(np.uint64)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _partial_counts(pair_keys(batches), lambda k: model._pair_shard((k >> np.uint64(32)).astype(np.int64)))
+                previous = _previous(ends, ids, model.n_words)
+                held.append(((previous << 32 | _previous(ends, previous, model.n_words)).view(np.uint64), ids.astype(np.uint32)))
+                if sum(len(w) for _, w in held) > HELD_KEYS:
+                    yield flush()
+        if held:
+            yield flush()
+
+    def store_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Store the words after each pair of words; pass on how many words precede each pair."""
+        for shard, context, word, n in _dealt(batches):
+            first = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
+            write_array(f"{folder}/contexts-{shard}.npy", context[first])
+            write_array(f"{folder}/context_at-{shard}.npy", _narrow(np.r_[first, len(context)]))
+            write_array(f"{folder}/context_n-{shard}.npy", _narrow(np.stack([np.add.reduceat(x.astype(np.int64), first) for x in (n, n == 1, n == 2)], 1)))
+            write_array(f"{folder}/followers-{shard}.npy", word)
+            write_array(f"{folder}/follower_n-{shard}.npy", _narrow(n))
+            totals = np.array([*_count_of_counts(n), 1])
+            previous, word, before = _sum_entries(context >> np.uint64(32), word, np.ones(len(word), np.int64))
+            to = model._pair_shard(previous.astype(np.int64))
+            names = np.array([0, 1, 2, 3, 4 + shard], np.uint64) + np.uint64(TOTALS)
+            yield _deal(np.r_[to, [to[0]] * 5], np.r_[previous, names], np.r_[word, np.zeros(5, np.uint32)], np.r_[before, totals])
 
     def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Store a shard's pairs and what is summed per preceding word; pass on how many words precede each word."""
-        for shard, pairs, n in _gathered(batches):
+        for shard, context, word, n in _dealt(batches):
+            pair = context < TOTALS
+            passed = -5 - (context[~pair] - np.uint64(TOTALS)).astype(np.int64), n[~pair]
+            pairs, n = context[pair] << np.uint64(32) | word[pair], n[pair]
             write_array(f"{folder}/pairs-{shard}.npy", pairs)
-            write_array(f"{folder}/pair_n-{shard}.npy", n.astype(np.uint32) if n.max() < 1 << 32 else n)
+            write_array(f"{folder}/pair_n-{shard}.npy", _narrow(n))
             previous = (pairs >> np.uint64(32)).astype(np.int64) - model.word_base[shard]
             size = max(sizes[shard], int(previous.max()) + 1)
             sums = [np.bincount(previous, n, size)] + [np.bincount(previous, k, size) for k in (n == 1, n == 2, n > 2)]
             write_array(f"{folder}/after-{shard}.npy", np.stack(sums, 1))
             words, before = np.unique(pairs & np.uint64(0xFFFFFFFF), return_counts=True)
             ids = words.astype(np.int64)
-            # Negative keys carry the shard's counts of counts to the next step.
-            keys, values = np.r_[ids, -1, -2, -3, -4], np.r_[before, _count_of_counts(n)].astype(np.int64)
-            to = np.r_[model.id_shard(ids), [0] * 4].astype(np.int32)
+            # Negative keys carry totals to the next step: the shard's own counts of counts and those passed on.
+            keys, values = np.r_[ids, -1, -2, -3, -4, passed[0]], np.r_[before, _count_of_counts(n), passed[1]].astype(np.int64)
+            to = np.r_[model.id_shard(ids), [0] * (4 + len(passed[0]))].astype(np.int32)
             for i in range(0, len(keys), 1 << 17):
                 s = slice(i, i + (1 << 17))
                 yield pa.record_batch([pa.array(to[s]), pa.array(keys[s]), pa.array(values[s])], names=["shard", "key", "n"])
@@ -245,9 +358,12 @@ def train(texts: DataFrame, text: str = "text") -> Model:
             found += [(10 + k, v) for k, v in enumerate([*_count_of_counts(n[word]), int((n[word] > 2).sum())], 1)]
             yield pa.record_batch([pa.array([shard] * len(found), pa.int32()), pa.array([k for k, _ in found]), pa.array([v for _, v in found])], names=["shard", "key", "n"])
 
-    pairs = texts.mapInArrow(count_pairs, counts).repartitionById(shards, F.col("shard")).mapInArrow(store_pairs, counts)
+    triples = texts.mapInArrow(count_triples, ENTRIES).repartitionById(shards, F.col("shard")).mapInArrow(store_triples, ENTRIES)
+    pairs = triples.repartitionById(shards, F.col("shard")).mapInArrow(store_pairs, counts)
     totals = pairs.repartitionById(shards, F.col("shard")).mapInArrow(store_before, counts).groupBy("key").agg(F.sum("n").alias("n"))
-    total = {r.key: r.n for r in totals.collect()}  # ten sums
+    total = {r.key: r.n for r in totals.collect()}  # 14 sums and one row per shard
+    model.triple_discounts = _discounts([total[-k] for k in (5, 6, 7, 8)])
+    model.context_shards = frozenset(-9 - k for k in total if k <= -9)
     model.pair_discounts = _discounts([total[-k] for k in (1, 2, 3, 4)])
     model.word_discounts = _discounts([total[10 + k] for k in (1, 2, 3, 4)])
     model.pair_types, model.word_types = total[1], (total[11], total[12], total[15])
@@ -255,7 +371,7 @@ def train(texts: DataFrame, text: str = "text") -> Model:
 
 
 def log_probabilities(model: Model, tokens: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """log10 P of each token after the one before it, and how often the token was counted in training."""
+    """log10 P of each token after the two before it, and how often the token was counted in training."""
     if not model.tokens:
         return np.zeros(len(tokens)), np.zeros(len(tokens), np.int64)
     distinct, at = np.unique(tokens, return_inverse=True)
@@ -268,7 +384,7 @@ def log_probabilities(model: Model, tokens: np.ndarray, ends: np.ndarray) -> tup
     lower = (before - d[np.minimum(before, 3)]) / model.pair_types + uniform
 
     ids = word_ids[at]
-    previous = _pairs(tokens, ends, ids, model.n_words)
+    previous = _previous(ends, ids, model.n_words)
     p = lower[at]
     seen = np.flatnonzero(previous >= 0)
     contexts, context_at = np.unique(previous[seen], return_inverse=True)
@@ -282,6 +398,13 @@ def log_probabilities(model: Model, tokens: np.ndarray, ends: np.ndarray) -> tup
     n = model.pair_counts(pairs, (pairs >> np.uint64(32)).astype(np.int64))
     gain = (n - d[np.minimum(n, 3)])[pair_at]
     p[both] += gain / total[context_at[ids[seen] >= 0]]
+
+    earlier = _previous(ends, previous, model.n_words)
+    seen = np.flatnonzero((previous >= 0) & (earlier >= 0))
+    after, n = model.after_two((previous[seen] << 32 | earlier[seen]).view(np.uint64), ids[seen])
+    d, found = model.triple_discounts, after[:, 0] > 0
+    seen, after, n = seen[found], after[found], n[found]
+    p[seen] = (n - d[np.minimum(n, 3)] + after[:, 1:] @ d[1:] * p[seen]) / after[:, 0]
     return np.log10(p), count[at]
 
 

@@ -16,10 +16,11 @@ def words(text):
 
 
 def plain_model(texts):
-    pairs = Counter()
+    triples = Counter()
     for t in texts:
-        w = ["<s>", *words(t)]
-        pairs.update(zip(w, w[1:], strict=False))
+        w = ["<s>", "<s>", *words(t)]
+        triples.update(zip(w, w[1:], w[2:], strict=False))
+    pairs = Counter((v, w) for _, v, w in triples)
 
     def discounts(counts):
         n = [sum(c == k for c in counts) for k in (1, 2, 3, 4)]
@@ -33,16 +34,25 @@ def plain_model(texts):
     after = defaultdict(list)
     for (v, _), c in pairs.items():
         after[v].append(c)
-    d2, d1 = discounts(pairs.values()), discounts(before.values())
+    after_two = defaultdict(list)
+    for (u, v, _), c in triples.items():
+        after_two[u, v].append(c)
+    d3, d2, d1 = discounts(triples.values()), discounts(pairs.values()), discounts(before.values())
     uniform = sum(d1[min(n, 3)] for n in before.values()) / len(pairs) / (len(before) + 1)
 
-    def p(v, w):
+    def p2(v, w):
         low = (before[w] - d1[min(before[w], 3)]) / len(pairs) + uniform
         if v not in after:
             return low
         total, c = sum(after[v]), pairs[v, w]
         return (c - d2[min(c, 3)]) / total + sum(d2[min(x, 3)] for x in after[v]) / total * low
 
+    def p(u, v, w):
+        if (u, v) not in after_two:
+            return p2(v, w)
+        seen, c = after_two[u, v], triples[u, v, w]
+        return (c - d3[min(c, 3)] + sum(d3[min(x, 3)] for x in seen) * p2(v, w)) / sum(seen)
+
     return p, set(before)
 
 
@@ -50,8 +60,8 @@ def test_scores_equal_plain_model(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate([*TEXTS, "unseen words the cat", "zzz"])], "doc_id long, text string, score string")
     model = ngram_model.train(docs.where("doc_id < 8"))
     p, known = plain_model(TEXTS)
-    for context in ("the", "<s>", "cat", "never seen"):
-        assert sum(p(context, w) for w in [*known, "unknown"]) == pytest.approx(1)
+    for context in (("on", "the"), ("<s>", "<s>"), ("<s>", "the"), ("the", "cat"), ("unseen", "the"), ("never", "seen")):
+        assert sum(p(*context, w) for w in [*known, "unknown"]) == pytest.approx(1)
     tokens = [w for t in TEXTS for w in words(t)]
     count = Counter(tokens)
     assert (model.tokens, model.n_words) == (len(tokens), len(count))
@@ -61,7 +71,7 @@ def test_scores_equal_plain_model(spark):
         w = words(r.text)
         got = rows[r.doc_id]
         assert (got.n_tokens, got.n_known) == (len(w), sum(x in known for x in w))
-        assert got.score == pytest.approx(sum(math.log10(p(a, b)) for a, b in zip(["<s>", *w], w, strict=False)))
+        assert got.score == pytest.approx(sum(math.log10(p(*x)) for x in zip(["<s>", "<s>", *w], ["<s>", *w], w, strict=False)))
         assert got.base_score == pytest.approx(sum(math.log10((count[x] + 1) / (len(tokens) + len(count) + 1)) for x in w))
 
 
