@@ -9,6 +9,11 @@ label of the nearest decided block, the earlier one on a tie.  Where a page
 marks its article, only the blocks inside it are considered, and parts set
 apart there lend no label, since their own marks already tell them apart.
 
+A class or id is a weaker mark than a tag, since layout wrappers carry such
+names too (`with-sidebar`, `no-comments`).  An article inside a part that is
+only marked by name therefore starts afresh, and a name does not count where
+its part holds most of the page's text and no long text lies outside it.
+
 Defined cases: null, empty or markup-free input gives the text as one block;
 unclosed tags end with the part they stand in; references that HTML does not
 know stay as they are.
@@ -52,10 +57,40 @@ LONG, DENSE, LINKED = 120, 0.2, 0.5
 class Block:
     """Text between two block borders, with how much of it is linked and where it stands."""
 
-    __slots__ = ("article", "apart", "linked", "parts")
+    __slots__ = ("article", "apart", "linked", "named", "parts")
+
+    def __init__(self, apart: bool, article: bool, named: int):
+        self.parts, self.linked, self.apart, self.article, self.named = [], 0, apart, article, named
+
+
+def _named_apart(attributes: str) -> bool:
+    return any(name.lower() in ("class", "id") and APART_NAMES.search(value.strip("\"'")) for name, value in NAMED.findall(attributes))
+
+
+def _is_text(text: str) -> bool:
+    """Whether a block is long, or shorter and dense in stop words."""
+    words = text.lower().split()
+    return len(text) >= LONG or len(words) >= 5 and sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= DENSE * len(words)
+
 
-    def __init__(self, apart: bool, article: bool):
-        self.parts, self.linked, self.apart, self.article = [], 0, apart, article
+def _names_that_count(found: list[tuple[str, float, bool, bool, int]], outer: list[int]) -> list[bool]:
+    """Whether each part marked by name, or one around it, stands apart; ``outer`` has the named part around each, or 0."""
+    size, text, long = [0] * len(outer), [False] * len(outer), [False] * len(outer)
+    for words, linked, apart, _, named in found:
+        size[named] += len(words)
+        if not apart and linked <= LINKED:
+            text[named] |= _is_text(words)
+            long[named] |= len(words) >= LONG
+    total = sum(size)
+    for k in range(len(outer) - 1, 0, -1):
+        size[outer[k]] += size[k]
+        text[outer[k]] |= text[k]
+    counts, outside = [False] * len(outer), long[0]
+    for k in range(1, len(outer)):
+        wrapper = not outside and text[k] and 2 * size[k] > total
+        counts[k] = counts[outer[k]] or not wrapper
+        outside |= wrapper and long[k]
+    return counts
 
 
 def _stands_apart(tag: str, attributes: str, in_article: bool) -> bool:
@@ -65,7 +100,7 @@ def _stands_apart(tag: str, attributes: str, in_article: bool) -> bool:
         return False
     for name, value in NAMED.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
-        if name in ("class", "id") and APART_NAMES.search(value) or name == "role" and value.lower() in APART_ROLES:
+        if name == "role" and value.lower() in APART_ROLES:
             return True
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value, re.I):
             return True
@@ -74,15 +109,26 @@ def _stands_apart(tag: str, attributes: str, in_article: bool) -> bool:
 
 def blocks(page: str) -> list[tuple[str, float, bool, bool]]:
     """Text, share of linked characters, whether it stands apart, and whether in an article, per block."""
-    out, block, at = [], Block(False, False), 0
-    parts: list[tuple[str, bool, bool]] = []  # open elements: tag, stands apart, article
+    found, block, at = [], Block(False, False, 0), 0
+    parts: list[tuple[str, bool, bool, int]] = []  # open elements: tag, stands apart, article, innermost part marked by name
+    outer = [0]  # the named part around each named part; 0 stands for none
     links = 0
 
     def close() -> Block:
         text = " ".join(html.unescape("".join(block.parts)).split())
         if text:
-            out.append((text, min(1.0, block.linked / len(text)), block.apart, block.article))
-        return Block(bool(parts) and parts[-1][1], bool(parts) and parts[-1][2])
+            found.append((text, min(1.0, block.linked / len(text)), block.apart, block.article, block.named))
+        return Block(*(parts[-1][1:] if parts else (False, False, 0)))
+
+    def part(tag: str, attributes: str) -> tuple[str, bool, bool, int]:
+        apart, article, named = parts[-1][1:] if parts else (False, False, 0)
+        by_name = _named_apart(attributes)
+        if tag == "main" or tag == "article" and not article and not by_name:
+            named = 0
+        elif by_name and tag not in ("html", "body", "article", "main"):
+            outer.append(named)
+            named = len(outer) - 1
+        return tag, apart or _stands_apart(tag, attributes, article), article or tag in ("article", "main"), named
 
     def add(text: str) -> None:
         if text:
@@ -106,8 +152,8 @@ def blocks(page: str) -> list[tuple[str, float, bool, bool]]:
         elif tag == "br":
             add(" ")
         if tag not in BLOCK_TAGS and tag not in APART_TAGS:
-            if not match[1] and tag not in VOID_TAGS and _stands_apart(tag, match[3], bool(parts) and parts[-1][2]):
-                parts.append((tag, True, parts[-1][2] if parts else False))
+            if not match[1] and tag not in VOID_TAGS and (_named_apart(match[3]) or _stands_apart(tag, match[3], bool(parts) and parts[-1][2])):
+                parts.append(part(tag, match[3]))
                 block = close()
             elif match[1] and parts and parts[-1][0] == tag:
                 parts.pop()
@@ -119,16 +165,15 @@ def blocks(page: str) -> list[tuple[str, float, bool, bool]]:
                     del parts[k:]
                     break
         elif tag not in VOID_TAGS:
-            apart, article = (parts[-1][1], parts[-1][2]) if parts else (False, False)
             if tag == "p" and parts and parts[-1][0] == "p":
                 parts.pop()
-                apart, article = (parts[-1][1], parts[-1][2]) if parts else (False, False)
-            parts.append((tag, apart or _stands_apart(tag, match[3], article), article or tag in ("article", "main")))
+            parts.append(part(tag, match[3]))
         links = 0
         block = close()
     add(page[at:])
     close()
-    return out
+    counts = _names_that_count(found, outer)
+    return [(text, linked, apart or counts[named], article) for text, linked, apart, article, named in found]
 
 
 def main_text(page: str | None) -> str:
@@ -138,11 +183,9 @@ def main_text(page: str | None) -> str:
         found = [b for b in found if b[3]]
     label: list[bool | None] = []
     for text, linked, apart, article in found:
-        words = text.lower().split()
-        density = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-        if apart or linked > LINKED and len(words) > 1:
+        if apart or linked > LINKED and " " in text:
             label.append(False)
-        elif len(text) >= LONG or density >= DENSE and len(words) >= 5:
+        elif _is_text(text):
             label.append(True)
         else:
             label.append(None)

@@ -87,3 +87,19 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "plain  text", "<p>open <b>tag")] == ["", "", "plain text", "open tag"]
     loose = '<div class="menu"><a href=/>One two</a></div><p>' + "the word " * 30 + '</p><p>Brief.</p><div><a href=/>Read more here</a></div>'
     assert html_text.main_text(loose) == ("the word " * 30).strip() + "\nBrief."
+
+
+def test_layout_wrappers_do_not_hide_the_article():
+    """Made-up pages whose wrappers carry the names of parts they do not consist of."""
+    first, second, talk = ("the word " * 30).strip(), "It is the end of the story.", ("a reply to it " * 40).strip()
+    side, comments = '<div class="sidebar"><p>All of the latest news in the city</p></div>', f'<div class="comments"><p>{talk}</p></div>'
+    text = f"<p>{first}</p><p>{second}</p>"
+    for page in (
+        f'<div class="content with-sidebar"><article>{text}</article>{side}</div>',
+        f'<div id="page" class="no-comments">{text}{side}</div>',
+        f'<div id="page" class="no-comments">{text}{comments}</div>',
+        f'<div class="with-sidebar"><article>{text}</article><div id="comments"><article class="comment-body"><p>{talk}</p></article></div></div>',
+        f"<div>{text}</div>{comments}",
+    ):
+        assert html_text.main_text(f"<body>{page}<footer>It is the foot of the page</footer></body>") == f"{first}\n{second}"
+    assert html_text.main_text('<div class="footer">Imprint</div>') == ""
