@@ -34,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.shared_files import new_folder
 from clickflow.llm.words import hash_words, mix, shingles, text_slices
 from clickflow.operators.components import connected_components
 from clickflow.session import materialise
@@ -281,11 +282,19 @@ def groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_i
 
 
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest id stays.
+    """The documents without near copies: one row of each group stays, one with the smallest id.
 
-    The dropped ids are fewer than the kept ones, so the texts are only
-    shuffled where even those are too many to broadcast.  Rows without an id
-    stay, and so do all rows of the id that stays.
+    Rows are told apart by a stored number of their own, so repeated ids and
+    rows without an id are grouped like all others.  The dropped rows are
+    fewer than the kept ones, so the texts are only shuffled where even those
+    are too many to broadcast.
     """
-    dropped = groups(docs, words, percent, key, text).where(F.col(key) > F.col("component_id")).select(F.col(key).alias("dropped_id"))
-    return docs.join(dropped, F.col(key).cast("long") == F.col("dropped_id"), "left_anti")
+    spark, row = docs.sparkSession, "row_of_group"
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    store = new_folder(spark, "numbered-documents")
+    numbered.write.parquet(store)
+    rows = spark.read.schema(numbered.schema).parquet(store)
+    found = materialise(groups(rows, words, percent, row, text).select(row, "component_id"))
+    order = F.struct(F.col(key).isNull().alias("without_id"), F.col(key).alias("id"), F.col(row).alias("row"))
+    kept = found.join(rows.select(row, key), row).groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first.row").alias(row))
+    return rows.join(found.select(row).join(kept, row, "left_anti"), row, "left_anti").drop(row)

@@ -88,5 +88,8 @@ def test_deletion_segments_lose_nothing(monkeypatch):
 def test_keep_one_and_empty_table(spark):
     schema = "doc_id long, text string, id int, a string"
     docs = spark.createDataFrame([(3, "a b c d e f", 1, "x"), (1, "A b c d e f", 2, None), (1, "A b c d e f", 2, None), (2, None, 3, "y"), (None, "a b c d e f", 4, "z")], schema)
-    assert sorted((r.id for r in near_copies.keep_one(docs).collect())) == [2, 2, 3, 4]
+    assert sorted((r.id for r in near_copies.keep_one(docs).collect())) == [2, 3]
+    twice = docs.where("doc_id = 3 or doc_id is null")
+    assert [r.id for r in near_copies.keep_one(twice.unionAll(twice)).collect()] == [1]
+    assert near_copies.keep_one(docs).columns == docs.columns
     assert near_copies.keep_one(spark.createDataFrame([], schema)).count() == 0
