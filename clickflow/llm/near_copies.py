@@ -46,6 +46,8 @@ SKETCH_WORDS = 16
 PAIR_COST = 0.005
 #: Share of sets that have to index their empty segments.
 KEEP_EMPTY = 0.05
+#: Rows that can have near copies.
+LINKABLE = "n > 0 and id is not null"
 
 
 def bands(largest: int) -> list[int]:
@@ -112,7 +114,12 @@ def sketch(sets: np.ndarray) -> bytes:
     return np.packbits(counts & 1).tobytes()
 
 
-def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
+def set_hashes(sets: np.ndarray) -> tuple[int, int]:
+    """128 bits that name a set."""
+    return int(mix(sets).sum().view(np.int64)), int(mix(~sets).sum().view(np.int64))
+
+
+def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     for first, last, data, borders in text_slices(column):
         hashes, at = hash_words(data, borders)
         for i in range(last - first):
@@ -127,7 +134,7 @@ def _prints(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for whole in batches:
             for i in range(0, whole.num_rows, 1000):
                 b = whole.slice(i, 1000)
-                rows = [(len(s), int(mix(s).sum().view(np.int64)), int(mix(~s).sum().view(np.int64)), sketch(s), signatures(s, percent, n_docs).tobytes() if len(s) else b"") for s in _sets(b.column(1), words)]
+                rows = [(len(s), *set_hashes(s), sketch(s), signatures(s, percent, n_docs).tobytes() if len(s) else b"") for s in shingle_sets(b.column(1), words)]
                 yield pa.record_batch([b.column(0), *(pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())))], names=["id", "n", "h1", "h2", "sketch", "entries"])
 
     return docs.mapInArrow(run, "id long, n long, h1 long, h2 long, sketch binary, entries binary")
@@ -241,7 +248,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
         for whole in batches:
             for i in range(0, whole.num_rows, 1000):
                 b = whole.slice(i, 1000)
-                items = [s.view(np.int64) for s in _sets(b.column(1), words)]
+                items = [s.view(np.int64) for s in shingle_sets(b.column(1), words)]
                 borders = pa.array(np.cumsum([0, *map(len, items)]), pa.int32())
                 yield pa.record_batch([b.column(0), pa.ListArray.from_arrays(borders, np.concatenate(items))], names=["id", "items"])
 
@@ -257,11 +264,20 @@ def groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_i
     """One row per row of ``docs``: id, `n_shingles`, and `component_id`, the smallest id it is linked to in any number of steps."""
     plain = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     prints = materialise(_prints(plain, words, percent))
-    linkable = prints.where("n > 0 and id is not null")
+    return group_buckets(prints, _buckets(prints.where(LINKABLE)), plain, words, percent).withColumnRenamed("id", key)
+
+
+def group_buckets(prints: DataFrame, buckets: DataFrame, plain: DataFrame, words: int, percent: int) -> DataFrame:
+    """Verify what meets in ``buckets`` and follow the links: `id, n_shingles, component_id`.
+
+    ``prints`` has each document's set size, set hash and sketch, ``buckets``
+    the sets in each bucket by their hash `h1`, ``plain`` the texts.
+    """
+    linkable = prints.where(LINKABLE)
     # Rows that repeat an id can differ in text, so one id can lead several sets.
     same = materialise(linkable.groupBy("n", "h1", "h2").agg(F.min("id").alias("leader"), F.first("sketch").alias("sketch")))
     sketches = same.select(F.col("leader").alias("id"), "n", "sketch")
-    buckets = _buckets(linkable).join(same.select(F.col("h1").alias("set"), F.col("leader").alias("id")), "set")
+    buckets = buckets.join(same.select(F.col("h1").alias("set"), F.col("leader").alias("id")), "set")
     buckets = materialise(buckets.select("bucket", "id", "members").distinct())
 
     first = materialise(_possible_pairs(buckets.join(sketches, "id").withColumn("component", F.col("id")), percent, every=False))
@@ -278,7 +294,7 @@ def groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_i
     parts = [d.toDF("a", "b").select(edges.alias("e")).select("e.x", "e.y") for d in (known, more, copies)]
     found = connected_components(materialise(parts[0]).unionAll(materialise(parts[1])).unionAll(materialise(parts[2])))
     result = prints.select("id", F.col("n").alias("n_shingles")).join(found, F.col("id") == F.col("node"), "left")
-    return result.select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    return result.select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:

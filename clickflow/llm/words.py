@@ -2,7 +2,7 @@
 
 A word is a run of bytes other than the six ASCII white-space characters;
 A-Z count as a-z.  No Python string is made per word, so a gigabyte of text
-takes seconds per core and memory stays bounded by the slice size.
+takes seconds per core.
 """
 
 from __future__ import annotations
@@ -33,42 +33,65 @@ _FOLD[65:91] += 32
 with np.errstate(over="ignore"):
     _LETTER = mix((_FOLD.astype(np.uint64) + np.uint64(1)) * np.uint64(_STEP))
 
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+_up = np.full(SLICE_BYTES, _BASE, np.uint64)
+_down = np.full(SLICE_BYTES, pow(_BASE, -1, 1 << 64), np.uint64)
+_up[0] = _down[0] = 1
+np.cumprod(_up, out=_up)
+np.cumprod(_down, out=_down)
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    size = max(1 << 20, 1 << (n - 1).bit_length())
-    if size not in _powers:
-        _powers.clear()
-        up = np.full(size, _BASE, np.uint64)
-        down = np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
-        up[0] = down[0] = 1
-        _powers[size] = (np.cumprod(up), np.cumprod(down))
-    return _powers[size]
+def _hash_slice(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of at most ``SLICE_BYTES`` bytes begin, and their hashes; no word crosses a border."""
+    word = _IS_WORD[data]
+    starts, ends = word.copy(), word.copy()
+    starts[1:] &= ~word[:-1]
+    ends[:-1] &= ~word[1:]
+    starts[borders] = word[borders]
+    ends[borders - 1] = word[borders - 1]
+    first, last = np.flatnonzero(starts), np.flatnonzero(ends)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_LETTER[data] * _up[: len(data)], out=sums[1:])
+    return first, mix((sums[last + 1] - sums[first]) * _down[first])
+
+
+def _hash_long_word(data: np.ndarray) -> tuple[int, np.uint64]:
+    """End and hash of the word that ``data`` begins with, in pieces."""
+    total, at = 0, 0
+    while at < len(data):
+        piece = data[at : at + SLICE_BYTES]
+        inside = _IS_WORD[piece]
+        size = len(piece) if inside.all() else int(inside.argmin())
+        total += int((_LETTER[piece[:size]] * _up[:size]).sum()) * pow(_BASE, at, 1 << 64)
+        at += size
+        if size < len(piece):
+            break
+    return at, mix(np.array([total % (1 << 64)], np.uint64))[0]
 
 
 def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of consecutive texts, and where each text's words begin.
 
     ``data`` holds the texts' bytes back to back, ``offsets`` the n+1 borders.
+    Longer data is cut after white space or a border, so that beyond the
+    result, memory stays bounded by the slice size.
     """
     offsets = np.asarray(offsets, np.int64)
-    n = len(data)
-    if n == 0:
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    word = _IS_WORD[data]
-    starts = word.copy()
-    starts[1:] &= ~word[:-1]
-    borders = offsets[(offsets > 0) & (offsets < n)]
-    starts[borders] = word[borders]
-    ends = word.copy()
-    ends[:-1] &= ~word[1:]
-    ends[borders - 1] = word[borders - 1]
-    first, last = np.flatnonzero(starts), np.flatnonzero(ends)
-    up, down = _power_tables(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_LETTER[data] * up[:n], out=sums[1:])
-    hashes = mix((sums[last + 1] - sums[first]) * down[first])
+    borders = offsets[(offsets > 0) & (offsets < len(data))]
+    found, at = [(np.empty(0, np.int64), np.empty(0, np.uint64))], 0
+    while at < len(data):
+        end = min(at + SLICE_BYTES, len(data))
+        low, high = np.searchsorted(borders, [at, end], "right")
+        if end < len(data):
+            gaps = np.flatnonzero(~_IS_WORD[data[at:end]])
+            end = max(at + int(gaps[-1]) + 1 if len(gaps) else at, int(borders[high - 1]) if high > low else at)
+        if end > at:
+            first, hashes = _hash_slice(data[at:end], borders[low : np.searchsorted(borders, end)] - at)
+        else:
+            size, value = _hash_long_word(data[at : borders[high] if high < len(borders) else len(data)])
+            first, hashes, end = np.zeros(1, np.int64), np.array([value]), at + size
+        found.append((first + at, hashes))
+        at = end
+    first, hashes = (np.concatenate([f[k] for f in found]) for k in (0, 1))
     return hashes, np.searchsorted(first, offsets)
 
 
