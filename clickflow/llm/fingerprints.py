@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from clickflow.llm.batches import small_batches
 from clickflow.llm.near_copies import LINKABLE, group_buckets, set_hashes, shingle_sets, sketch
 from clickflow.llm.words import hash_words, mix, text_slices
 from clickflow.session import materialise
@@ -62,19 +63,21 @@ def _signatures(column: pa.Array) -> Iterator[np.ndarray]:
         yield from signatures(*hash_words(data, borders))
 
 
+def fingerprint_batches(batches: Iterator[pa.RecordBatch], texts: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    """The batches with a fingerprint under each name in ``texts`` instead of the text column it maps to, for use within a task."""
+    for batch in batches:
+        coded = pa.chunked_array([batch.column(c) for c in texts.values()]).fill_null("").dictionary_encode().unify_dictionaries()
+        known = pa.array([s.tobytes() for s in _signatures(coded.chunk(0).dictionary)], pa.binary())  # equal texts once
+        kept = [c for c in batch.schema.names if c not in texts.values()]
+        yield pa.record_batch([*(batch.column(c) for c in kept), *(known.take(c.indices) for c in coded.chunks)], names=[*kept, *texts])
+
+
 def add_fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
-    """``docs`` without the text columns that ``texts`` maps new names to; a binary fingerprint under each new name instead."""
+    """``docs`` with a binary fingerprint under each name in ``texts`` instead of the text column it maps to."""
+    small_batches(docs.sparkSession)
     kept = [f for f in docs.schema.fields if f.name not in texts.values()]
     schema = StructType([*kept, *(StructField(name, BinaryType()) for name in texts)])
-    places, columns = ([docs.columns.index(c) for c in some] for some in ([f.name for f in kept], texts.values()))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            coded = pa.chunked_array([batch.column(c) for c in columns]).fill_null("").dictionary_encode().unify_dictionaries()
-            known = pa.array([s.tobytes() for s in _signatures(coded.chunk(0).dictionary)], pa.binary())  # equal texts once
-            yield pa.record_batch([*(batch.column(c) for c in places), *(known.take(c.indices) for c in coded.chunks)], names=schema.names)
-
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(lambda batches: fingerprint_batches(batches, texts), schema)
 
 
 def likeness(a: str, b: str) -> Column:
@@ -91,6 +94,7 @@ def likeness(a: str, b: str) -> Column:
 
 def near_copies(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: id, `n_shingles`, and `component_id`, the smallest id it is linked to in any number of steps; ids are integers."""
+    small_batches(docs.sparkSession)
     plain = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

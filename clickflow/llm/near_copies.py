@@ -34,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.batches import small_batches
 from clickflow.llm.shared_files import new_folder
 from clickflow.llm.words import hash_words, mix, shingles, text_slices
 from clickflow.operators.components import connected_components
@@ -262,6 +263,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
 
 def groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, `n_shingles`, and `component_id`, the smallest id it is linked to in any number of steps."""
+    small_batches(docs.sparkSession)
     plain = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     prints = materialise(_prints(plain, words, percent))
     return group_buckets(prints, _buckets(prints.where(LINKABLE)), plain, words, percent).withColumnRenamed("id", key)

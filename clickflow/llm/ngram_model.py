@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.batches import small_batches
 from clickflow.llm.shared_files import map_array, new_folder, write_array
 from clickflow.llm.words import hash_words, mix, text_slices
 
@@ -267,6 +268,7 @@ def _previous(ends: np.ndarray, ids: np.ndarray, start: int) -> np.ndarray:
 def train(texts: DataFrame, text: str = "text") -> Model:
     """Count the texts of one column; the session's shuffle partitions set the number of shards."""
     spark = texts.sparkSession
+    small_batches(spark)
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = new_folder(spark, "ngram-model")
     texts = texts.select(F.col(text).alias("text"))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.batches import small_batches
 from clickflow.llm.tokens import PieceEncoder
 
 #: Documents encoded at a time; bounds the ids held in memory.
@@ -37,6 +38,7 @@ def pack(docs: DataFrame, encoder: PieceEncoder, end_id: int, most: int = 2048,
     """
     if most & (most - 1) or most < 1:
         raise ValueError("the greatest length must be a power of two")
+    small_batches(docs.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
     schema = f"{key} {docs.schema[key].dataType.simpleString()}, start long, length long, doc_tokens long, ids binary"
 

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.batches import small_batches
 from clickflow.llm.words import hash_words, text_slices
 
 MOST_LABELLED = 10_000
@@ -110,6 +111,7 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray, seed: int
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", most: int = MOST_LABELLED) -> FactorMachine:
     """Learn from the labelled documents; ``labels`` has the key and `quality`, 1 for good."""
+    small_batches(docs.sparkSession)
     labels = labels.where(F.col(key).isNotNull() & F.col("quality").isNotNull()).select(key, (F.col("quality") == 1).alias("good"))
     share = min(1.0, 0.95 * most / max(labels.count(), 1))
     chosen = labels.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20))).limit(most)
