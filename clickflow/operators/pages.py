@@ -24,7 +24,7 @@ _PATH_ORDER = ["action_time", "page_id"]
 CHUNK_SECONDS = 600
 
 
-def _with_next_page(actions: DataFrame, with_day: bool = False, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+def with_next_page(actions: DataFrame, with_day: bool = False, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Counted actions with ``seq`` (1-based position in the session) and the next page.
 
     A window over whole sessions would sort a very long session in one
@@ -80,7 +80,7 @@ def _with_next_page(actions: DataFrame, with_day: bool = False, chunk_seconds: i
 
 def page_transitions(raw: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Each session's consecutive page pairs: ``session_id, seq, from_page, to_page``."""
-    steps = _with_next_page(counted_actions(raw, start, end))
+    steps = with_next_page(counted_actions(raw, start, end))
     return steps.where(F.col("to_page").isNotNull())
 
 
@@ -168,7 +168,7 @@ def convert_rate_of(actions: DataFrame, flow=DEFAULT_FLOW) -> DataFrame:
     if len(flow) < 2:
         return _empty_conversion(actions, [])
     # A constant group key lets the whole-log report share the per-group plan.
-    paths = _with_next_page(actions).withColumn("_all", F.lit(0))
+    paths = with_next_page(actions).withColumn("_all", F.lit(0))
     counts = _pair_counts(paths, flow, ["_all"])
     anchor = actions.sparkSession.range(1).select(F.lit(0).alias("_all"))
     return _conversion(counts, anchor, flow, ["_all"]).drop("_all")
@@ -189,7 +189,7 @@ def page_convert_rate_for_sessions(raw: DataFrame, sessions: DataFrame, flow=DEF
 def page_convert_rate_by_day(raw: DataFrame, flow=DEFAULT_FLOW, start: str | None = "2019-08-01", end: str | None = "2019-09-30") -> DataFrame:
     """Conversion computed per day, a session belonging to the day of its first action."""
     actions = counted_actions(raw, start, end)
-    paths = _with_next_page(actions, with_day=True)
+    paths = with_next_page(actions, with_day=True)
     if len(flow) < 2:
         return _empty_conversion(actions, ["day"])
     counts = _pair_counts(paths, flow, ["day"])

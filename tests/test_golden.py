@@ -107,6 +107,6 @@ def test_path_order_does_not_depend_on_chunking(spark, folders):
     from clickflow.sources.tables import ShopTables
 
     actions_ = counted_actions(ShopTables(spark, folders["small"]).actions)
-    one_chunk = pages._with_next_page(actions_, with_day=True, chunk_seconds=10**9)
-    tiny_chunks = pages._with_next_page(actions_, with_day=True, chunk_seconds=1)
+    one_chunk = pages.with_next_page(actions_, with_day=True, chunk_seconds=10**9)
+    tiny_chunks = pages.with_next_page(actions_, with_day=True, chunk_seconds=1)
     assert sorted(map(tuple, one_chunk.collect())) == sorted(map(tuple, tiny_chunks.collect()))
