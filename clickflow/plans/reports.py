@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.buckets import STEP_BUCKETS, VISIT_BUCKETS
 from clickflow.functions.times import parse_action_time, time_keys
-from clickflow.operators import approx, behaviour, categories, demand, identity, ingest, keywords, learning, markov, pages, sampling, sessions
+from clickflow.operators import approx, behaviour, categories, demand, identity, ingest, keywords, learning, markov, pages, paths, sampling, sessions
 from clickflow.operators.cohort import Cohort
-from clickflow.plans import jobs, params
+from clickflow.plans import jobs, nightly, params
 from clickflow.plans import sql as q
 from clickflow.schema import RAW_ACTION_COLUMNS
 from clickflow.session import scratch_path
@@ -848,6 +848,16 @@ CATEGORY_SELL_THROUGH_SQL = f"""
 # -------------------------------------------------------------------- tasks
 
 
+def run_stored_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every valid stored task and return what the lasting result tables hold for them."""
+    return nightly.run_stored_tasks(_tables(spark, folder), scratch_path(spark, "task-results"))
+
+
+def frequent_page_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Page paths of any length that at least one session in a hundred follows."""
+    return paths.frequent_page_paths(_tables(spark, folder).actions)
+
+
 def run_task_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """Run the stored analysis task with the smallest valid id and return its stored report."""
     from clickflow.plans.tasks import run_task

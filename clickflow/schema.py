@@ -108,6 +108,10 @@ CONVERT_RUN_SCHEMA = StructType(
     ]
 )
 
+AD_CLICK_SCHEMA = StructType([StructField("click_id", LongType()), StructField("click_time", StringType()), *(StructField(c, LongType()) for c in ("user_id", "city_id", "ad_id"))])
+
+CATEGORY_ORDERS_SCHEMA = StructType([StructField("day", DateType()), StructField("category_id", LongType()), StructField("order_count", LongType())])
+
 CITY_SCHEMA = StructType([StructField("city_id", LongType()), StructField("city_name", StringType()), StructField("region", StringType())])
 
 PRODUCT_CATEGORY_SCHEMA = StructType([StructField("product_id", LongType()), StructField("category_id", LongType())])
@@ -142,6 +146,8 @@ TABLE_SCHEMAS = {
     "category_top_runs": CATEGORY_RUN_SCHEMA,
     "page_convert_runs": CONVERT_RUN_SCHEMA,
     "city_info": CITY_SCHEMA,
+    "ad_click_log": AD_CLICK_SCHEMA,
+    "category_daily_orders": CATEGORY_ORDERS_SCHEMA,
     "product_category": PRODUCT_CATEGORY_SCHEMA,
 }
 

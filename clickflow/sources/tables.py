@@ -72,6 +72,14 @@ class ShopTables:
     def cities(self) -> DataFrame:
         return self._read("city_info")
 
+    @property
+    def ad_clicks(self) -> DataFrame:
+        return self._read("ad_click_log")
+
+    @property
+    def category_orders(self) -> DataFrame:
+        return self._read("category_daily_orders")
+
     @property
     def product_categories(self) -> DataFrame:
         return self._read("product_category")

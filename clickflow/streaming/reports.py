@@ -12,10 +12,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from clickflow.plans import jobs as batch_jobs
 from clickflow.plans import sql as q
-from clickflow.schema import CLEAN_ACTION_SCHEMA, RAW_ACTION_COLUMNS, RAW_ACTION_SCHEMA, SESSION_SUMMARY_SCHEMA
+from clickflow.schema import AD_CLICK_SCHEMA, CLEAN_ACTION_SCHEMA, RAW_ACTION_COLUMNS, RAW_ACTION_SCHEMA, SESSION_SUMMARY_SCHEMA
 from clickflow.session import scratch_path
 from clickflow.sources.tables import ShopTables, table_path
-from clickflow.streaming import jobs
+from clickflow.streaming import ad_clicks, jobs
 from clickflow.streaming.sources import read_action_stream, read_keyed_table
 
 TOP_K = 10
@@ -94,6 +94,24 @@ def stream_session_summary(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/table").select(*[f.name for f in SESSION_SUMMARY_SCHEMA.fields])
 
 
+def stream_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per day, city and ad, without users who clicked one ad over a hundred times in a day."""
+    base = _workspace(spark, "stream_ad_clicks")
+    ad_clicks.stream_ad_clicks(read_action_stream(spark, table_path(folder, "ad_click_log"), schema=AD_CLICK_SCHEMA), base)
+    return ad_clicks.read_ad_clicks(spark, base)
+
+
+STREAM_AD_CLICKS_SQL = f"""
+    WITH click AS (
+        SELECT DISTINCT click_id, CAST(t AS DATE) AS day, user_id, city_id, ad_id
+        FROM (SELECT *, {q.TIME_SQL.replace("action_time", "click_time")} AS t FROM ad_click_log) WHERE t IS NOT NULL
+    )
+    SELECT day, city_id, ad_id, CAST(count(*) AS BIGINT) AS clicks FROM click
+    WHERE user_id NOT IN (SELECT user_id FROM click WHERE user_id <> -1 GROUP BY user_id, day, ad_id HAVING count(*) > 100)
+    GROUP BY ALL
+"""
+
+
 def stream_page_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
     base = _workspace(spark, "stream_transitions")
     jobs.stream_page_transition_counts(_actions_stream(spark, folder), f"{base}/rows", f"{base}/pairs", f"{base}/checkpoint")

@@ -19,6 +19,8 @@ SHOP_TABLES = [
     "page_convert_runs",
     "city_info",
     "product_category",
+    "ad_click_log",
+    "category_daily_orders",
 ]
 
 
