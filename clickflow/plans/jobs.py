@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clickflow.operators import categories, ingest, pages, sessions
 from clickflow.operators.cohort import Cohort
@@ -26,9 +26,8 @@ from clickflow.schema import (
     SESSION_SUMMARY_SCHEMA,
 )
 from clickflow.session import ensure_checkpoint_dir
-from clickflow.sources import sinks
+from clickflow.sources import sinks, versions
 
-SESSION_BUCKETS = 64
 QUARANTINE_DDL = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in RAW_ACTION_SCHEMA.fields] + ["reason string"])
 CLEAN_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CLEAN_ACTION_SCHEMA.fields)
 
@@ -123,37 +122,26 @@ def merge_late_into(spark: SparkSession, log_path: str, late: DataFrame) -> Data
     return read_action_log(spark, log_path)
 
 
-def _session_bucket() -> F.Column:
-    return F.pmod(F.xxhash64("session_id"), F.lit(SESSION_BUCKETS)).alias("bucket")
-
-
 def write_session_table(summary: DataFrame, path: str) -> None:
-    """Store session summaries hash-partitioned by session id into fixed buckets."""
-    sinks.replace_table(summary.select("*", _session_bucket()), path, ["bucket"])
+    """Store session summaries by session id."""
+    versions.write_keyed(summary.select(*sessions.SUMMARY_COLUMNS), path, F.xxhash64("session_id"))
 
 
 def read_session_table(spark: SparkSession, path: str) -> DataFrame:
-    schema = _with_field(SESSION_SUMMARY_SCHEMA, "bucket", IntegerType())
-    return spark.read.schema(schema).parquet(path).select(*sessions.SUMMARY_COLUMNS)
+    return versions.read_keyed(spark, path, SESSION_SUMMARY_SCHEMA)
 
 
 def refresh_sessions_after_late(spark: SparkSession, log: DataFrame, late: DataFrame, table_path: str) -> DataFrame:
     """Upsert stored session summaries so they match the merged log.
 
     Only sessions that receive new late rows are recomputed, from their
-    stored log rows plus the new rows; only the buckets holding them are
-    rewritten.  A rerun recomputes the same rows, so it changes nothing.
+    stored log rows plus the new rows.  A rerun recomputes the same rows, so
+    it changes nothing.
     """
-    added = ingest.new_late_rows(log, late)
-    touched = _materialise(added.select("session_id").distinct())
-    log_rows = log.select(*RAW_ACTION_COLUMNS).join(touched, "session_id", "left_semi")
-    fresh = sessions.session_summary(log_rows.unionByName(added.select(*RAW_ACTION_COLUMNS)))
-    stored = spark.read.schema(_with_field(SESSION_SUMMARY_SCHEMA, "bucket", IntegerType())).parquet(table_path)
-    buckets = touched.select(_session_bucket()).distinct()
-    untouched = stored.join(F.broadcast(buckets), "bucket", "left_semi").join(touched, "session_id", "left_anti")
-    rebuilt = _materialise(untouched.select(*sessions.SUMMARY_COLUMNS).unionByName(fresh).select("*", _session_bucket()))
-    if not rebuilt.isEmpty():
-        sinks.replace_partitions(rebuilt, table_path, ["bucket"])
+    added = _materialise(ingest.new_late_rows(log, late).select(*RAW_ACTION_COLUMNS))
+    log_rows = log.select(*RAW_ACTION_COLUMNS).join(added.select("session_id").distinct(), "session_id", "left_semi")
+    fresh = sessions.session_summary(log_rows.unionByName(added))
+    versions.upsert(fresh.select(*sessions.SUMMARY_COLUMNS), table_path, ["session_id"], F.xxhash64("session_id"))
     return read_session_table(spark, table_path)
 
 
@@ -166,16 +154,14 @@ def store_top_categories_run(raw: DataFrame, results_path: str, task_id: str, k:
     top = categories.top_categories(raw, k)
     extra = ["rank"] if with_rank else []
     rows = top.select(F.lit(task_id).alias("task_id"), *extra, "category_id", "click_count", "order_count", "pay_count")
-    return sinks.store_and_read_run(rows, results_path, task_id)
+    return versions.replace_run(rows, results_path, task_id)
 
 
 def read_stored_category_run(runs: DataFrame, task_id: str) -> DataFrame:
     """One stored top-category run, rows appended twice collapsed, ranked as stored."""
-    from clickflow.operators.ranking import top_k_per_group
-
     chosen = runs.where(F.col("task_id") == F.lit(task_id)).distinct()
-    ranked = top_k_per_group(chosen, ["task_id"], categories.rank_order(), 1 << 30)
-    return ranked.select("rank", "category_id", "click_count", "order_count", "pay_count")
+    rank = F.row_number().over(Window.partitionBy("task_id").orderBy(*categories.rank_order())).cast("bigint")
+    return chosen.select(rank.alias("rank"), "category_id", "click_count", "order_count", "pay_count")
 
 
 def top_sessions_for_stored_run(raw: DataFrame, runs: DataFrame, task_id: str, k: int = 10) -> DataFrame:
@@ -188,11 +174,11 @@ def run_session_report(raw: DataFrame, users: DataFrame, cohort: Cohort, task_id
     """The session statistics report of a cohort, stored under ``task_id``."""
     report = sessions.session_ratios(sessions.cohort_sessions(raw, users, cohort))
     rows = report.select(F.lit(task_id).alias("task_id"), *report.columns)
-    return sinks.store_and_read_run(rows, results_path, task_id)
+    return versions.replace_run(rows, results_path, task_id)
 
 
 def run_page_report(raw: DataFrame, flow, start, end, task_id: str, results_path: str) -> DataFrame:
     """The page conversion report along ``flow``, stored under ``task_id``."""
     steps = pages.page_convert_rate(raw, flow, start, end)
     rows = steps.select(F.lit(task_id).alias("task_id"), *steps.columns)
-    return sinks.store_and_read_run(rows, results_path, task_id)
+    return versions.replace_run(rows, results_path, task_id)

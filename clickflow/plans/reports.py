@@ -2,9 +2,8 @@
 
 Each function takes a Spark session and the folder holding the tables
 (`<folder>/<table>.parquet`) and returns the report as a DataFrame, with the
-report's default parameters.  Reports that store results write them under
-the session's checkpoint folder, in a fresh location per run, and return
-what they stored.  Beside each report whose result SQL can state, a
+report's default parameters.  Reports that store results keep one table each
+under the session's checkpoint folder and return what they stored.  Beside each report whose result SQL can state, a
 ``*_SQL`` constant gives that statement for DuckDB over the same tables.
 """
 
@@ -23,7 +22,7 @@ from clickflow.plans import jobs, nightly, params
 from clickflow.plans import sql as q
 from clickflow.schema import RAW_ACTION_COLUMNS
 from clickflow.session import scratch_path
-from clickflow.sources import sinks
+from clickflow.sources import sinks, versions
 from clickflow.sources.tables import ShopTables
 
 TOP_K = 10
@@ -52,6 +51,11 @@ def _workspace(spark: SparkSession, job: str) -> str:
     return scratch_path(spark, f"{job}-{jobs.new_run_id()}")
 
 
+def _results(spark: SparkSession, report: str) -> str:
+    """The lasting results table of a report; every run is added to it or replaces its earlier self."""
+    return scratch_path(spark, f"results/{report}")
+
+
 # ---------------------------------------------------------------- categories
 
 
@@ -129,7 +133,7 @@ def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best categories, tagged with the run id and appended to the results table."""
     raw = _tables(spark, folder).actions
     task_id = run_id("top_categories", k=TOP_K)
-    return jobs.store_top_categories_run(raw, _workspace(spark, "top_categories"), task_id, TOP_K, with_rank=True)
+    return jobs.store_top_categories_run(raw, _results(spark, "top_categories"), task_id, TOP_K, with_rank=True)
 
 
 TOP_CATEGORIES_SQL = f"""
@@ -141,7 +145,7 @@ def store_top_categories_run(spark: SparkSession, folder: str) -> DataFrame:
     """Store the top-category report under its task id, replacing an earlier copy of that run."""
     raw = _tables(spark, folder).actions
     task_id = run_id("store_top_categories_run", k=TOP_K)
-    return jobs.store_top_categories_run(raw, _workspace(spark, "category_runs"), task_id, TOP_K)
+    return jobs.store_top_categories_run(raw, _results(spark, "category_runs"), task_id, TOP_K)
 
 
 STORE_TOP_CATEGORIES_RUN_SQL = f"""
@@ -189,7 +193,7 @@ def top_sessions_per_category(spark: SparkSession, folder: str) -> DataFrame:
     raw = _tables(spark, folder).actions
     task_id = run_id("top_sessions_per_category", k=TOP_K)
     rows = categories.top_sessions_per_category(raw, TOP_K).select(F.lit(task_id).alias("task_id"), "*")
-    return sinks.store_and_read_run(rows, _workspace(spark, "top_sessions"), task_id)
+    return versions.replace_run(rows, _results(spark, "top_sessions"), task_id)
 
 
 TOP_SESSIONS_PER_CATEGORY_SQL = (
@@ -518,7 +522,7 @@ def session_aggregate_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Cohort session count and bucket shares, one stored row per run."""
     t = _tables(spark, folder)
     task_id = run_id("session_aggregate_stats", cohort=DEFAULT_COHORT)
-    return jobs.run_session_report(t.actions, t.users, DEFAULT_COHORT, task_id, _workspace(spark, "session_stats"))
+    return jobs.run_session_report(t.actions, t.users, DEFAULT_COHORT, task_id, _results(spark, "session_stats"))
 
 
 SESSION_AGGREGATE_STATS_SQL = f"SELECT '{run_id('session_aggregate_stats', cohort=DEFAULT_COHORT)}' AS task_id, * FROM ({_ratio_select_sql()})"
@@ -595,7 +599,7 @@ def session_random_extract(spark: SparkSession, folder: str) -> DataFrame:
     chosen = sessions.cohort_sessions(t.actions, t.users, DEFAULT_COHORT)
     task_id = run_id("session_random_extract", cohort=DEFAULT_COHORT, total=SAMPLE_TOTAL, seed=SAMPLE_SEED)
     rows = sampling.session_random_extract(chosen, SAMPLE_TOTAL, SAMPLE_SEED, task_id)
-    return sinks.store_and_read_run(rows, _workspace(spark, "session_sample"), task_id)
+    return versions.replace_run(rows, _results(spark, "session_sample"), task_id)
 
 
 SESSION_RANDOM_EXTRACT_SQL = f"""
@@ -694,7 +698,7 @@ def page_convert_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Conversion along the default flow, stored with the run id."""
     raw = _tables(spark, folder).actions
     task_id = run_id("page_convert_rate", flow=FLOW, start=FLOW_START, end=FLOW_END)
-    stored = jobs.run_page_report(raw, FLOW, FLOW_START, FLOW_END, task_id, _workspace(spark, "page_convert"))
+    stored = jobs.run_page_report(raw, FLOW, FLOW_START, FLOW_END, task_id, _results(spark, "page_convert"))
     return stored.select("step", "from_page", "to_page", "transitions", "denominator", "rate")
 
 
@@ -727,7 +731,7 @@ def export_page_convert_packed(spark: SparkSession, folder: str) -> DataFrame:
     raw = _tables(spark, folder).actions
     task_id = run_id("export_page_convert_packed", flow=FLOW, start=FLOW_START, end=FLOW_END)
     packed = pages.pack_conversion(pages.page_convert_rate(raw, FLOW, FLOW_START, FLOW_END), task_id)
-    return sinks.store_and_read_run(packed, _workspace(spark, "page_convert_packed"), task_id)
+    return versions.replace_run(packed, _results(spark, "page_convert_packed"), task_id)
 
 
 EXPORT_PAGE_CONVERT_PACKED_SQL = f"""
@@ -865,4 +869,4 @@ def run_task_by_id(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     parsed = params.parse_task_params(t.tasks)
     first = parsed.where(F.col("valid")).agg(F.min("task_id")).first()[0]
-    return run_task(t, first or "", _workspace(spark, "task_reports"))
+    return run_task(t, first or "", _results(spark, "task_reports"))

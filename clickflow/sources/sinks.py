@@ -1,4 +1,4 @@
-"""Writers whose reruns are safe: whole-table replace, partition replace, run replace.
+"""Writers of whole tables and whole partitions whose reruns are safe.
 
 Every writer goes through Spark's file commit protocol, so a job that stops
 midway leaves no committed output, and replaying it writes the same files.
@@ -64,35 +64,6 @@ def empty_partition(spark: SparkSession, path: str, schema_ddl: str, column: str
         spark.catalog.dropTempView(view)
 
 
-def store_run(df: DataFrame, path: str, run_column: str = "task_id") -> None:
-    """Store a report's rows in a results table, replacing earlier rows of the same run.
-
-    The results table is partitioned by run id, so a rerun or a restart of
-    one run replaces exactly its own partition and other runs stay intact.
-    """
-    replace_partitions(df, path, [run_column])
-
-
-def read_run(spark: SparkSession, path: str, schema, task_id: str, run_column: str = "task_id") -> DataFrame:
-    """Rows of one run from a results table written by :func:`store_run`.
-
-    The schema is given, so a run with no rows (and no files yet) reads as
-    an empty table instead of failing schema inference.
-    """
-    from pyspark.sql import functions as F
-
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    names = [f.name for f in schema.fields]
-    return spark.read.schema(schema).parquet(path).where(F.col(run_column) == F.lit(task_id)).select(*names)
-
-
-def store_and_read_run(rows: DataFrame, path: str, task_id: str, run_column: str = "task_id") -> DataFrame:
-    """Store one run's rows (see :func:`store_run`) and read back what the table holds for it."""
-    store_run(rows, path, run_column)
-    return read_run(rows.sparkSession, path, rows.schema, task_id, run_column)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -17,10 +17,15 @@ import json
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickflow.session import materialise
+
+#: Parts that a table of keyed rows is dealt to.
+BUCKETS = 64
+
 
 class Versions:
     """The newest version of the tables at ``path``, and how to publish the next one."""
@@ -76,3 +81,42 @@ class Versions:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise RuntimeError(f"another writer has published version {self.number + 1} of {self.path}")
         return Versions(self.spark, self.path)
+
+
+def replace_run(rows: DataFrame, path: str, run: str) -> DataFrame:
+    """Store a report's rows under the id of its run and return what the table holds for it.
+
+    Rows of an earlier run with this id go, even where the new one has none;
+    other runs stay.
+    """
+    new = Versions(rows.sparkSession, path).publish({"runs": (rows.withColumn("part", F.lit(run)), [run])})
+    return new.read("runs", rows.schema, [run])
+
+
+def _in_buckets(rows: DataFrame, bucket_of: Column) -> DataFrame:
+    return rows.withColumn("part", F.pmod(bucket_of, F.lit(BUCKETS)).cast("string"))
+
+
+def write_keyed(rows: DataFrame, path: str, bucket_of: Column) -> None:
+    """Make ``rows`` the whole table of keyed rows at ``path``."""
+    version = Versions(rows.sparkSession, path)
+    version.publish({"rows": (_in_buckets(rows, bucket_of), list(version.parts.get("rows", {})))})
+
+
+def upsert(rows: DataFrame, path: str, keys: list[str], bucket_of: Column) -> None:
+    """Replace the stored rows whose keys ``rows`` has, and insert new keys.
+
+    The table is dealt to buckets by ``bucket_of``, an expression of the keys,
+    and only buckets that ``rows`` falls into are written.  Upserting the
+    same rows again changes nothing.
+    """
+    new = materialise(_in_buckets(rows, bucket_of))
+    touched = [r.part for r in new.select("part").distinct().collect()]  # at most one row per bucket
+    if touched:
+        version = Versions(rows.sparkSession, path)
+        kept = version.read("rows", rows.schema, touched).join(new.select(*keys), keys, "left_anti")
+        version.publish({"rows": (_in_buckets(kept, bucket_of).unionByName(new), touched)})
+
+
+def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return Versions(spark, path).read("rows", schema)

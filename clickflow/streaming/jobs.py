@@ -22,7 +22,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from clickflow.functions.times import parse_action_time
 from clickflow.operators import categories, ingest, sessions
@@ -30,7 +30,8 @@ from clickflow.operators.ranking import top_k
 from clickflow.schema import RAW_ACTION_COLUMNS, RAW_ACTION_SCHEMA
 from clickflow.session import materialise
 from clickflow.sources import sinks
-from clickflow.streaming.sources import read_action_stream, run_until_caught_up, upsert_by_key
+from clickflow.sources.versions import read_keyed, upsert
+from clickflow.streaming.sources import read_action_stream, run_until_caught_up
 
 
 def stream_ingest(stream: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str) -> None:
@@ -94,7 +95,7 @@ def stream_category_counts(stream: DataFrame, table_path: str, checkpoint: str)
     """Running click, order and payment counts per category, updated in place by key."""
     counts = _category_counts(stream)
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _: upsert_by_key(batch, table_path, ["category_id"], F.xxhash64("category_id"))
+        lambda batch, _: upsert(batch, table_path, ["category_id"], F.xxhash64("category_id"))
     )
     run_until_caught_up(writer, checkpoint)
 
@@ -117,7 +118,7 @@ def stream_page_views_by_window(stream: DataFrame, table_path: str, checkpoint:
     )
     out = counts.select(F.col("window.start").alias("window_start"), "page_id", "views")
     writer = out.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _: upsert_by_key(batch, table_path, ["window_start", "page_id"], F.xxhash64(F.to_date("window_start")))
+        lambda batch, _: upsert(batch, table_path, ["window_start", "page_id"], F.xxhash64(F.to_date("window_start")))
     )
     run_until_caught_up(writer, checkpoint)
 
@@ -127,12 +128,13 @@ def stream_session_summary(stream: DataFrame, table_path: str, checkpoint: str)
     counted = stream.where(F.col("session_id").isNotNull()).select(*ingest.typed_columns(strict_lists=False))
     summary = sessions.summarise_sessions(counted.where(F.col("action_time").isNotNull()))
     writer = summary.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _: upsert_by_key(batch, table_path, ["session_id"], F.xxhash64("session_id"))
+        lambda batch, _: upsert(batch, table_path, ["session_id"], F.xxhash64("session_id"))
     )
     run_until_caught_up(writer, checkpoint)
 
 
 SESSION_BUCKETS = 64
+PAIR_SCHEMA = StructType([StructField("session_id", StringType()), *(StructField(c, LongType()) for c in ("from_page", "to_page", "transitions"))])
 
 
 def _refresh_session_pairs(batch: DataFrame, batch_id: int, rows_path: str, pairs_path: str) -> None:
@@ -160,19 +162,10 @@ def _refresh_session_pairs(batch: DataFrame, batch_id: int, rows_path: str, pair
     session_rows = stored.join(touched.select("session_id"), "session_id", "left_semi")
     w = Window.partitionBy("session_id").orderBy("action_time", "page_id")
     pairs = session_rows.select(
-        "session_id", "bucket", F.col("page_id").alias("from_page"), F.lead("page_id").over(w).alias("to_page")
+        "session_id", F.col("page_id").alias("from_page"), F.lead("page_id").over(w).alias("to_page")
     ).where(F.col("to_page").isNotNull())
     per_session = pairs.groupBy("session_id", "from_page", "to_page").agg(F.count(F.lit(1)).alias("transitions"))
-    fresh = per_session.withColumn("bucket", F.pmod(F.xxhash64("session_id"), F.lit(SESSION_BUCKETS)).cast("int"))
-    if sinks.path_exists(spark, pairs_path):
-        old = spark.read.schema(fresh.schema).parquet(pairs_path)
-        old = old.join(F.broadcast(touched.select("bucket").distinct()), "bucket", "left_semi").join(
-            touched.select("session_id"), "session_id", "left_anti"
-        )
-        fresh = old.unionByName(fresh)
-    result = materialise(fresh)
-    if not result.isEmpty():
-        sinks.replace_partitions(result, pairs_path, ["bucket"])
+    upsert(per_session, pairs_path, ["session_id"], F.xxhash64("session_id"))
 
 
 def stream_page_transition_counts(stream: DataFrame, rows_path: str, pairs_path: str, checkpoint: str) -> None:
@@ -183,13 +176,8 @@ def stream_page_transition_counts(stream: DataFrame, rows_path: str, pairs_path:
 
 def transition_totals(spark: SparkSession, pairs_path: str) -> DataFrame:
     """Global transition counts from the per-session pair table."""
-    if not sinks.path_exists(spark, pairs_path):
-        return spark.createDataFrame([], "from_page bigint, to_page bigint, transitions bigint")
-    return (
-        spark.read.parquet(pairs_path)
-        .groupBy("from_page", "to_page")
-        .agg(F.sum("transitions").cast("bigint").alias("transitions"))
-    )
+    pairs = read_keyed(spark, pairs_path, PAIR_SCHEMA)
+    return pairs.groupBy("from_page", "to_page").agg(F.sum("transitions").cast("bigint").alias("transitions"))
 
 
 __all__ = [

@@ -15,10 +15,12 @@ from clickflow.plans import sql as q
 from clickflow.schema import AD_CLICK_SCHEMA, CLEAN_ACTION_SCHEMA, RAW_ACTION_COLUMNS, RAW_ACTION_SCHEMA, SESSION_SUMMARY_SCHEMA
 from clickflow.session import scratch_path
 from clickflow.sources.tables import ShopTables, table_path
+from clickflow.sources.versions import read_keyed
 from clickflow.streaming import ad_clicks, jobs
-from clickflow.streaming.sources import read_action_stream, read_keyed_table
+from clickflow.streaming.sources import read_action_stream
 
 TOP_K = 10
+PAGE_VIEWS_SCHEMA = StructType().add("window_start", "timestamp").add("page_id", "long").add("views", "long")
 CATEGORY_COUNTS_SCHEMA = StructType(
     [StructField(c, LongType()) for c in ("category_id", "click_count", "order_count", "pay_count")]
 )
@@ -57,7 +59,7 @@ def stream_merge_late_actions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     base = _workspace(spark, "stream_category_counts")
     jobs.stream_category_counts(_actions_stream(spark, folder), f"{base}/table", f"{base}/checkpoint")
-    return read_keyed_table(spark, f"{base}/table", CATEGORY_COUNTS_SCHEMA)
+    return read_keyed(spark, f"{base}/table", CATEGORY_COUNTS_SCHEMA)
 
 
 def stream_top_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +80,7 @@ STREAM_TOP_CATEGORIES_SQL = f"""
 def stream_page_views_by_window(spark: SparkSession, folder: str) -> DataFrame:
     base = _workspace(spark, "stream_page_views")
     jobs.stream_page_views_by_window(_actions_stream(spark, folder), f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table").select("window_start", "page_id", "views")
+    return read_keyed(spark, f"{base}/table", PAGE_VIEWS_SCHEMA)
 
 
 STREAM_PAGE_VIEWS_BY_WINDOW_SQL = f"""
@@ -91,7 +93,7 @@ STREAM_PAGE_VIEWS_BY_WINDOW_SQL = f"""
 def stream_session_summary(spark: SparkSession, folder: str) -> DataFrame:
     base = _workspace(spark, "stream_sessions")
     jobs.stream_session_summary(_actions_stream(spark, folder), f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table").select(*[f.name for f in SESSION_SUMMARY_SCHEMA.fields])
+    return read_keyed(spark, f"{base}/table", SESSION_SUMMARY_SCHEMA)
 
 
 def stream_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:

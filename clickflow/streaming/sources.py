@@ -1,15 +1,12 @@
-"""Streaming reads of the raw action log and the sinks the streams write to."""
+"""Streaming reads of the logs, and how streams run."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickflow.schema import RAW_ACTION_SCHEMA
-from clickflow.session import materialise
-from clickflow.sources import sinks
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -49,35 +46,3 @@ def run_until_caught_up(writer, checkpoint: str, every: str | None = None) -> St
     if query.exception() is not None:
         raise query.exception()
     return query
-
-
-def upsert_by_key(batch: DataFrame, path: str, keys: list[str], bucket_of, buckets: int = 64) -> None:
-    """Replace the rows of ``keys`` that the batch carries; insert new keys.
-
-    The table at ``path`` is partitioned by a hash bucket of the key, so a
-    batch rewrites only the buckets it touches: their stored rows minus the
-    batch's keys, plus the batch.  The rows are checkpointed before the
-    partition overwrite, so reading and replacing the same files is safe,
-    and replaying a batch writes the same rows again.
-    """
-    spark = batch.sparkSession
-    incoming = batch.withColumn("bucket", F.pmod(bucket_of, F.lit(int(buckets))).cast("int"))
-    incoming = materialise(incoming)
-    if incoming.isEmpty():
-        return
-    touched = incoming.select("bucket").distinct()
-    if sinks.path_exists(spark, path):
-        stored = spark.read.schema(incoming.schema).parquet(path)
-        kept = stored.join(F.broadcast(touched), "bucket", "left_semi").join(incoming.select(*keys), keys, "left_anti")
-        rows = materialise(kept.unionByName(incoming))
-    else:
-        rows = incoming
-    sinks.replace_partitions(rows, path, ["bucket"])
-
-
-def read_keyed_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows of a table written by :func:`upsert_by_key`, without the bucket column."""
-    names = [f.name for f in schema.fields]
-    if not sinks.path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*names)

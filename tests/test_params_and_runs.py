@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from clickflow.operators import categories, ingest, sessions
+from clickflow.sources.versions import Versions
 from clickflow.plans import jobs, params
 from clickflow.schema import TASK_SCHEMA
 from clickflow.sources.tables import ShopTables
@@ -45,7 +46,9 @@ def test_stored_run_replaces_itself(spark):
     jobs.store_top_categories_run(raw, path, "mine", 3)
     again = jobs.store_top_categories_run(raw, path, "mine", 3)
     assert again.count() == 3
-    assert spark.read.parquet(path).where(F.col("task_id") == "other").count() == 2
+    assert Versions(spark, path).read("runs", again.schema, ["other"]).count() == 2
+    assert jobs.store_top_categories_run(raw.where("false"), path, "mine", 3).count() == 0
+    assert Versions(spark, path).read("runs", again.schema).count() == 2
 
 
 def test_reload_replaces_only_listed_dates(spark):

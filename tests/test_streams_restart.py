@@ -8,8 +8,11 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from clickflow.operators import categories, pages, sessions
+from clickflow.schema import SESSION_SUMMARY_SCHEMA
 from clickflow.sources.tables import ShopTables
+from clickflow.sources.versions import read_keyed
 from clickflow.streaming import jobs
+from clickflow.streaming.reports import CATEGORY_COUNTS_SCHEMA
 from clickflow.streaming.sources import read_action_stream
 from compare import canon
 
@@ -55,10 +58,10 @@ def test_streams_survive_restart_and_disorder(spark, folders):
             for d in drops[2:]:
                 spark.read.parquet(d).coalesce(1).write.mode("append").parquet(inbox)
 
-    counts = spark.read.parquet(f"{base}/counts").select("category_id", "click_count", "order_count", "pay_count")
+    counts = read_keyed(spark, f"{base}/counts", CATEGORY_COUNTS_SCHEMA)
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, categories.category_action_counts(raw).collect()))
 
-    summaries = spark.read.parquet(f"{base}/sessions").select(*sessions.SUMMARY_COLUMNS)
+    summaries = read_keyed(spark, f"{base}/sessions", SESSION_SUMMARY_SCHEMA)
     assert sorted(map(tuple, summaries.collect())) == sorted(map(tuple, sessions.session_summary(raw).collect()))
 
     totals = jobs.transition_totals(spark, f"{base}/pairs")
