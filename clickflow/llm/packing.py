@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.batches import small_batches
 from clickflow.llm.tokens import PieceEncoder
+from clickflow.llm.word_table import WordTable
 
 #: Documents encoded at a time; bounds the ids held in memory.
 ROWS = 500
@@ -30,7 +31,7 @@ def piece_lengths(n: int, most: int) -> list[int]:
     return [most] * (n // most) + [1 << k for k in range(most.bit_length() - 2, -1, -1) if n % most >> k & 1]
 
 
-def pack(docs: DataFrame, encoder: PieceEncoder, end_id: int, most: int = 2048, key: str = "doc_id", text: str = "text") -> DataFrame:
+def pack(docs: DataFrame, encoder: PieceEncoder | WordTable, end_id: int, most: int = 2048, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per piece: where it lies in its document, its ids, and its sequence.
 
     ``ids`` holds little-endian unsigned 32-bit integers.  No row is
@@ -47,7 +48,7 @@ def pack(docs: DataFrame, encoder: PieceEncoder, end_id: int, most: int = 2048,
             for i in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(i, ROWS)
                 row, start, length, total, ids = [], [], [], [], []
-                for r, coded in enumerate(encoder.encode_all(batch.column(1).to_pylist())):
+                for r, coded in enumerate(encoder.encode_column(batch.column(1))):
                     coded, at = coded + end, 0
                     for size in piece_lengths(len(coded) // 4, most):
                         row.append(r)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import html_text, near_copies, ngram_model, packing, quality_model, quality_rules, source_mix, token_files, tokens, vector_graph
+from clickflow.llm import html_text, near_copies, ngram_model, packing, quality_model, quality_rules, source_mix, token_files, tokens, vector_graph, word_table
 from clickflow.llm.shared_files import new_folder
 from clickflow.session import materialise
 from clickflow.sources.tables import table_path
@@ -73,8 +73,9 @@ def _tokenizer(name: str) -> str:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document cut into power-of-two sequences of at most 2048 ids."""
-    encoder = tokens.word_encoder(_tokenizer("word_bpe_49k.json"))
-    pieces = packing.pack(_table(spark, folder, "documents"), encoder, end_id=1)
+    docs = _table(spark, folder, "documents")
+    table = word_table.encode_words(docs, tokens.word_encoder(_tokenizer("word_bpe_49k.json")))
+    pieces = packing.pack(docs, table, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 
 _SPACE = r"\t-\r \x85\xa0  -     　"
 SPACED_PIECES = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
@@ -64,6 +65,9 @@ class PieceEncoder:
         """The ids as little-endian unsigned 32-bit integers; none for null or empty text."""
         return self.encode_all([text])[0]
 
+    def encode_column(self, texts: pa.Array) -> list[bytes]:
+        return self.encode_all(texts.to_pylist())
+
     def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
         texts = [self.pieces.findall(t or "") for t in texts]
         known = self._open()[1]

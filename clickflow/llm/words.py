@@ -68,8 +68,8 @@ def _hash_long_word(data: np.ndarray) -> tuple[int, np.uint64]:
     return at, mix(np.array([total % (1 << 64)], np.uint64))[0]
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of consecutive texts, and where each text's words begin.
+def locate_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and hash of each word of consecutive texts.
 
     ``data`` holds the texts' bytes back to back, ``offsets`` the n+1 borders.
     Longer data is cut after white space or a border, so that beyond the
@@ -92,9 +92,27 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
         found.append((first + at, hashes))
         at = end
     first, hashes = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+    return first, hashes
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of consecutive texts, and where each text's words begin; see :func:`locate_words`."""
+    first, hashes = locate_words(data, offsets)
     return hashes, np.searchsorted(first, offsets)
 
 
+def word_ends(data: np.ndarray, offsets: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The byte after each word that begins at ``first``."""
+    stops = np.union1d(np.flatnonzero(~_IS_WORD[data]), np.r_[offsets, len(data)])
+    return stops[np.searchsorted(stops, first, "right")]
+
+
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Indexes of consecutive runs, one after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+
+
 def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of rows with about ``most`` bytes of text.
 
