@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickflow.llm import near_copies, packing, quality_model, quality_rules, source_mix
 from clickflow.llm.shared_files import new_folder
 from clickflow.llm.tokens import word_encoder
+from clickflow.llm.word_table import encode_words
 from clickflow.sources.tables import table_path
 
 
@@ -43,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenise the documents and cut them into power-of-two sequences."""
     encoder = word_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return packing.pack(docs, encoder, end_id=1)
+    return packing.pack(docs, encode_words(docs, encoder), end_id=1)
 
 
 STAGES = [
