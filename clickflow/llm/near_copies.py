@@ -47,6 +47,8 @@ SKETCH_WORDS = 16
 PAIR_COST = 0.005
 #: Share of sets that have to index their empty segments.
 KEEP_EMPTY = 0.05
+#: Up to so many ids, 8 bytes each, are sent to every task, so that the texts they select need no shuffle.
+BROADCAST_IDS = 1_000_000
 #: Rows that can have near copies.
 LINKABLE = "n > 0 and id is not null"
 
@@ -242,6 +244,12 @@ def _possible_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
     return dealt.repartition(shards, "bucket", "cell").mapInArrow(compare, "a long, b long").distinct()
 
 
+def _selecting(ids: DataFrame) -> DataFrame:
+    """``ids`` for a join with the texts, broadcast if they are few; counted first, as Spark would shuffle the texts before it knew."""
+    ids = materialise(ids)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full sets reach the threshold; sets are built for the documents of these pairs."""
 
@@ -254,7 +262,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
                 yield pa.record_batch([b.column(0), pa.ListArray.from_arrays(borders, np.concatenate(items))], names=["id", "items"])
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialise(docs.join(ends, "id", "left_semi").mapInArrow(full_sets, "id long, items array<long>"))
+    sets = materialise(docs.join(_selecting(ends), "id", "left_semi").mapInArrow(full_sets, "id long, items array<long>"))
     left = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("a_items")), "a")
     both = left.join(sets.select(F.col("id").alias("b"), F.col("items").alias("b_items")), "b")
     same = F.size(F.array_intersect("a_items", "b_items"))
@@ -315,4 +323,4 @@ def keep_one(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc
     found = materialise(groups(rows, words, percent, row, text).select(row, "component_id"))
     order = F.struct(F.col(key).isNull().alias("without_id"), F.col(key).alias("id"), F.col(row).alias("row"))
     kept = found.join(rows.select(row, key), row).groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first.row").alias(row))
-    return rows.join(found.select(row).join(kept, row, "left_anti"), row, "left_anti").drop(row)
+    return rows.join(_selecting(found.select(row).join(kept, row, "left_anti")), row, "left_anti").drop(row)
