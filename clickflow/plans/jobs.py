@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from clickflow.operators import categories, ingest, pages, sessions
+from clickflow.operators import categories, crawlers, ingest, pages, sessions
 from clickflow.operators.cohort import Cohort
 from clickflow.schema import (
     CLEAN_ACTION_COLUMNS,
@@ -122,6 +122,13 @@ def merge_late_into(spark: SparkSession, log_path: str, late: DataFrame) -> Data
     return read_action_log(spark, log_path)
 
 
+def remove_crawlers(raw: DataFrame, log_path: str, limit: int = 100, minutes: int = 10) -> DataFrame:
+    """Write the action log by load date without the rows of accounts that act too fast, and return these accounts."""
+    found = _materialise(crawlers.find_crawlers(raw, limit, minutes))
+    sinks.replace_table(crawlers.without_users(raw, found), log_path, ["date"])
+    return found
+
+
 def write_session_table(summary: DataFrame, path: str) -> None:
     """Store session summaries by session id."""
     versions.write_keyed(summary.select(*sessions.SUMMARY_COLUMNS), path, F.xxhash64("session_id"))

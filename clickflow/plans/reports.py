@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.buckets import STEP_BUCKETS, VISIT_BUCKETS
 from clickflow.functions.times import parse_action_time, time_keys
-from clickflow.operators import approx, behaviour, categories, demand, identity, ingest, keywords, learning, markov, pages, paths, sampling, sessions
+from clickflow.operators import ads, approx, audiences, behaviour, categories, demand, identity, ingest, keywords, learning, markov, pages, paths, sampling, sessions, shifts
 from clickflow.operators.cohort import Cohort
 from clickflow.plans import jobs, nightly, params
 from clickflow.plans import sql as q
@@ -849,6 +849,78 @@ CATEGORY_SELL_THROUGH_SQL = f"""
 """
 
 
+# ------------------------------------------------------- advertising, buying
+
+
+def ad_click_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """What the clicks on each advertisement led to within a day."""
+    t = _tables(spark, folder)
+    return ads.ad_click_visits(t.ad_clicks, t.actions)
+
+
+AD_CLICK_VISITS_SQL = f"""
+    WITH click AS (
+        SELECT DISTINCT click_id, user_id, ad_id, {q.TIME_SQL.replace("action_time", "click_time")} AS moment
+        FROM ad_click_log WHERE user_id <> -1
+    ), session AS (
+        SELECT session_id, (min({{'t': moment, 'u': user_id}}) FILTER (WHERE user_id <> -1)).u AS user_id, min(moment) AS start_time,
+               bool_or(coalesce(order_category_ids, '') <> '') AS ordered, bool_or(coalesce(pay_category_ids, '') <> '') AS paid
+        FROM (SELECT *, {q.TIME_SQL} AS moment FROM user_visit_action) WHERE session_id IS NOT NULL AND moment IS NOT NULL GROUP BY 1
+    ), visit AS (
+        SELECT DISTINCT ON (user_id, start_time) * FROM session ORDER BY user_id, start_time, session_id
+    ), led AS (
+        SELECT ad_id, v.* FROM (SELECT * FROM click WHERE moment IS NOT NULL) c
+        ASOF LEFT JOIN visit v ON c.user_id = v.user_id AND c.moment <= v.start_time
+        WHERE v.start_time <= c.moment + INTERVAL 24 HOUR
+        UNION ALL BY NAME SELECT ad_id FROM click WHERE moment IS NOT NULL
+    )
+    SELECT ad_id, count(*) - count(session_id) AS clicks, count(session_id) AS led_clicks, count(DISTINCT session_id) AS visits,
+           count(DISTINCT session_id) FILTER (WHERE ordered) AS ordered_visits, count(DISTINCT session_id) FILTER (WHERE paid) AS paid_visits
+    FROM led GROUP BY 1
+"""
+
+
+def remove_crawlers(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts with over a hundred actions within ten minutes; the log without them is written beside."""
+    return jobs.remove_crawlers(_tables(spark, folder).actions, f"{_workspace(spark, 'without_crawlers')}/log")
+
+
+REMOVE_CRAWLERS_SQL = f"""
+    WITH span AS (
+        SELECT user_id, moment, count(*) OVER (PARTITION BY user_id ORDER BY moment RANGE BETWEEN CURRENT ROW AND INTERVAL 599 SECOND FOLLOWING) AS n
+        FROM (SELECT *, {q.TIME_SQL} AS moment FROM (SELECT DISTINCT * FROM user_visit_action)) WHERE user_id <> -1 AND moment IS NOT NULL
+    )
+    SELECT user_id, count(*) AS actions, max(n) AS peak_actions, arg_min(moment, (-n, moment)) AS peak_start
+    FROM span GROUP BY 1 HAVING max(n) > 100
+"""
+
+
+def category_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Users that any two categories share, from stored daily audiences."""
+    path = _workspace(spark, "audiences")
+    audiences.store_audiences(_tables(spark, folder).actions, path)
+    return audiences.audience_overlap(spark, path)
+
+
+#: Exact counts, which the estimates equal while no two audiences hold more users than a summary keeps.
+CATEGORY_AUDIENCE_OVERLAP_SQL = """
+    WITH member AS (
+        SELECT DISTINCT click_category_id AS category, user_id FROM user_visit_action WHERE click_category_id <> -1 AND user_id <> -1
+    ), size AS (SELECT category, count(*) AS n FROM member GROUP BY 1
+    ), shared AS (
+        SELECT a.category AS a, b.category AS b, count(*) AS n
+        FROM member a JOIN member b ON a.user_id = b.user_id AND a.category < b.category GROUP BY ALL
+    )
+    SELECT x.category AS category_a, y.category AS category_b, coalesce(s.n, 0) AS common_users, x.n + y.n - coalesce(s.n, 0) AS all_users
+    FROM size x JOIN size y ON x.category < y.category LEFT JOIN shared s ON s.a = x.category AND s.b = y.category
+"""
+
+
+def category_demand_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which demand for a category rose or fell for good."""
+    return shifts.category_demand_shifts(_tables(spark, folder).category_orders)
+
+
 # -------------------------------------------------------------------- tasks
 
 
