@@ -16,7 +16,7 @@ from clickflow.schema import AD_CLICK_SCHEMA, CLEAN_ACTION_SCHEMA, RAW_ACTION_CO
 from clickflow.session import scratch_path
 from clickflow.sources.tables import ShopTables, table_path
 from clickflow.sources.versions import read_keyed
-from clickflow.streaming import ad_clicks, jobs
+from clickflow.streaming import ad_clicks, jobs, visits
 from clickflow.streaming.sources import read_action_stream
 
 TOP_K = 10
@@ -114,6 +114,26 @@ STREAM_AD_CLICKS_SQL = f"""
 """
 
 
+def stream_user_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's visits, which end after half an hour without an action."""
+    base = _workspace(spark, "stream_user_visits")
+    visits.stream_user_visits(_actions_stream(spark, folder), base)
+    return visits.read_user_visits(spark, base)
+
+
+STREAM_USER_VISITS_SQL = f"""
+    WITH action AS (
+        SELECT user_id, session_id, {q.TIME_SQL} AS t FROM user_visit_action WHERE user_id <> -1
+    ), opening AS (
+        SELECT *, coalesce(t > lag(t) OVER (PARTITION BY user_id ORDER BY t) + INTERVAL 30 MINUTE, TRUE) AS opens FROM action WHERE t IS NOT NULL
+    ), numbered AS (
+        SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY t, opens DESC ROWS UNBOUNDED PRECEDING) AS visit FROM opening
+    )
+    SELECT user_id, min(t) AS visit_start, max(t) AS visit_end, count(*) AS actions, count(DISTINCT session_id) AS sessions
+    FROM numbered GROUP BY user_id, visit
+"""
+
+
 def stream_page_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
     base = _workspace(spark, "stream_transitions")
     jobs.stream_page_transition_counts(_actions_stream(spark, folder), f"{base}/rows", f"{base}/pairs", f"{base}/checkpoint")

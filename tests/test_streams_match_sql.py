@@ -16,6 +16,7 @@ STREAM_SQL = {
     "stream_top_categories": streams.STREAM_TOP_CATEGORIES_SQL,
     "stream_page_views_by_window": streams.STREAM_PAGE_VIEWS_BY_WINDOW_SQL,
     "stream_ad_clicks": streams.STREAM_AD_CLICKS_SQL,
+    "stream_user_visits": streams.STREAM_USER_VISITS_SQL,
     "stream_session_summary": reports.SESSION_SUMMARY_SQL,
     "stream_page_transition_counts": reports.PAGE_TRANSITION_COUNTS_SQL,
 }
