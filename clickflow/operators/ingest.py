@@ -146,7 +146,9 @@ def typed_products(products: DataFrame) -> DataFrame:
     that text, otherwise null.
     """
     parsed = F.try_parse_json(F.col("extend_info"))
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    # The parser ignores what follows a value. Within brackets or braces, such text is an error in at least one of the two.
+    alone = [F.try_parse_json(F.concat(F.lit(a), F.col("extend_info"), F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"a":', "}"))]
+    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT") & alone[0] & alone[1], F.lit(False))
     status_text = F.try_variant_get(parsed, "$.product_status", "string")
     status = F.when(is_object & status_text.isin("0", "1"), status_text.cast("int"))
     return products.select(

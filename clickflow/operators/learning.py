@@ -73,7 +73,8 @@ def purchase_propensity(raw: DataFrame, scored_days: int = SCORED_DAYS) -> DataF
 
     A logistic regression is trained on sessions that start before that
     window, with their labels, and applied to every session inside it.
-    Returns ``session_id, score`` with score in [0, 1].
+    Returns ``session_id, score`` with score in [0, 1].  A log without
+    earlier sessions has nothing to learn from; its sessions all score 0.5.
     """
     features = materialise(session_features(raw).withColumn("_day", F.to_date("start_time")))
     last_day = features.agg(F.max("_day")).first()[0]
@@ -82,6 +83,8 @@ def purchase_propensity(raw: DataFrame, scored_days: int = SCORED_DAYS) -> DataF
     first_scored = F.date_sub(F.lit(last_day), scored_days - 1)
     train = features.where(F.col("_day") < first_scored)
     scored = features.where(F.col("_day") >= first_scored)
+    if train.isEmpty():
+        return scored.select("session_id", F.lit(0.5).alias("score"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="_raw"),

@@ -24,18 +24,8 @@ _PATH_ORDER = ["action_time", "page_id"]
 CHUNK_SECONDS = 600
 
 
-def with_next_page(actions: DataFrame, with_day: bool = False, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Counted actions with ``seq`` (1-based position in the session) and the next page.
-
-    A window over whole sessions would sort a very long session in one
-    task.  Instead rows are ordered within (session, time chunk) windows, so
-    a long session spreads over many tasks; a summary with one row per
-    chunk (its row count, first and last page) supplies each chunk's
-    position offset and the page that follows its last row, which is the
-    first page of the session's next chunk.  The result equals one window
-    per session ordered by time, then page id.  ``with_day`` adds ``day``,
-    the calendar day of the session's first action.
-    """
+def _ordered_in_chunks(actions: DataFrame, chunk_seconds: int) -> DataFrame:
+    """Each action's page with its place and next page within its stretch of its session."""
     rows = actions.select(
         "session_id",
         "action_time",
@@ -43,7 +33,7 @@ def with_next_page(actions: DataFrame, with_day: bool = False, chunk_seconds: in
         F.floor(F.unix_seconds(F.col("action_time")) / F.lit(int(chunk_seconds))).alias("_chunk"),
     )
     within = Window.partitionBy("session_id", "_chunk").orderBy(*_PATH_ORDER)
-    ordered = rows.select(
+    return rows.select(
         "session_id",
         "_chunk",
         "action_time",
@@ -51,8 +41,22 @@ def with_next_page(actions: DataFrame, with_day: bool = False, chunk_seconds: in
         F.col("page_id").alias("from_page"),
         F.lead("page_id").over(within).alias("_next"),
     )
-    # The window output is already partitioned by (session, chunk), so this
-    # summary needs neither a second scan nor a shuffle of the rows.
+
+
+def with_next_page(actions: DataFrame, with_day: bool = False, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Counted actions with ``seq`` (1-based position in the session) and the next page.
+
+    A window over whole sessions would sort a very long session in one
+    task.  Instead rows are ordered within (session, time chunk) windows, so
+    a long session spreads over many tasks; a summary with one row per
+    chunk (its row count, first and last page) supplies each chunk's
+    position offset and the page that follows its last row, which is the
+    first page of the session's next chunk.  The result equals one window
+    per session ordered by time, then page id.  ``with_day`` adds ``day``,
+    the calendar day of the session's first action.
+    """
+    ordered = _ordered_in_chunks(actions, chunk_seconds)
+    # The log is scanned and ordered a second time for this summary; where counts are enough, see step_counts.
     chunks = ordered.groupBy("session_id", "_chunk").agg(
         F.max("_pos").alias("_n"),
         F.max(F.when(F.col("_pos") == 1, F.col("from_page"))).alias("_first_page"),
@@ -78,6 +82,41 @@ def with_next_page(actions: DataFrame, with_day: bool = False, chunk_seconds: in
     return joined.select(*out, *(["day"] if with_day else []))
 
 
+def step_counts(actions: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """How often each page is followed by each other page, or by nothing (null ``to_page``), in one pass over the log.
+
+    Steps within a stretch of a session are counted per pair of pages.  Of a
+    stretch itself only its first and last page are kept, and stretches that
+    follow each other in a session give one more step.  Both kinds of rows go
+    through the same aggregation, so nothing is read or joined twice.
+    """
+    ordered = _ordered_in_chunks(actions, chunk_seconds)
+    types = {c: ordered.schema[c].dataType for c in ("session_id", "_chunk", "from_page")}
+
+    def group(session: Column, chunk: Column, page: Column, following: Column) -> Column:
+        kinds = zip(("session_id", "_chunk", "from_page", "to_page"), (session, chunk, page, following), (*types.values(), types["from_page"]))
+        return F.struct(*[c.cast(kind).alias(name) for name, c, kind in kinds])
+
+    none = F.lit(None)
+    inner = F.when(F.col("_next").isNotNull(), group(none, none, F.col("from_page"), F.col("_next")))
+    border = F.when((F.col("_pos") == 1) | F.col("_next").isNull(), group(F.col("session_id"), F.col("_chunk"), none, none))
+    groups = ordered.select(F.explode(F.array_compact(F.array(inner, border))).alias("group"), "_pos", "_next", F.col("from_page").alias("page"))
+    groups = groups.groupBy("group").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.when(F.col("_pos") == 1, F.col("page"))).alias("first"),
+        F.max(F.when(F.col("_next").isNull(), F.col("page"))).alias("last"),
+    ).select("group.*", "n", "first", "last")
+    # A pair of pages is a window of its own, so only the stretches of one session are ordered together.
+    following = F.lead("first").over(Window.partitionBy("session_id", "from_page", "to_page").orderBy("_chunk"))
+    is_border = F.col("session_id").isNotNull()
+    steps = groups.select(
+        F.when(is_border, F.col("last")).otherwise(F.col("from_page")).alias("from_page"),
+        F.when(is_border, following).otherwise(F.col("to_page")).alias("to_page"),
+        F.when(is_border, F.lit(1)).otherwise(F.col("n")).alias("n"),
+    )
+    return steps.groupBy("from_page", "to_page").agg(F.sum("n").alias("n"))
+
+
 def page_transitions(raw: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Each session's consecutive page pairs: ``session_id, seq, from_page, to_page``."""
     steps = with_next_page(counted_actions(raw, start, end))
@@ -86,11 +125,8 @@ def page_transitions(raw: DataFrame, start: str | None = None, end: str | None =
 
 def page_transition_counts(raw: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Occurrences of each (from_page, to_page) pair over all sessions."""
-    return (
-        page_transitions(raw, start, end)
-        .groupBy("from_page", "to_page")
-        .agg(F.count(F.lit(1)).alias("transitions"))
-    )
+    counts = step_counts(counted_actions(raw, start, end)).where(F.col("to_page").isNotNull())
+    return counts.select("from_page", "to_page", F.col("n").alias("transitions"))
 
 
 def page_view_counts(raw: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -168,8 +204,7 @@ def convert_rate_of(actions: DataFrame, flow=DEFAULT_FLOW) -> DataFrame:
     if len(flow) < 2:
         return _empty_conversion(actions, [])
     # A constant group key lets the whole-log report share the per-group plan.
-    paths = with_next_page(actions).withColumn("_all", F.lit(0))
-    counts = _pair_counts(paths, flow, ["_all"])
+    counts = materialise(step_counts(actions).where(F.col("from_page").isin([int(p) for p in flow])).withColumn("_all", F.lit(0)))
     anchor = actions.sparkSession.range(1).select(F.lit(0).alias("_all"))
     return _conversion(counts, anchor, flow, ["_all"]).drop("_all")
 

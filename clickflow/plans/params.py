@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from clickflow.operators.cohort import Cohort
 
@@ -57,8 +57,12 @@ def parse_task_params(tasks: DataFrame) -> DataFrame:
     returned even for invalid tasks.
     """
     parsed = F.from_json(F.col("task_param"), _PARAM_SCHEMA, _JSON_OPTIONS)
-    p = tasks.select("task_id", "task_type", parsed.alias("p"))
-    readable = F.col("p").isNotNull() & F.col("p._corrupt").isNull()
+    # The parser ignores what follows an object. Within brackets or braces, such text is an error in at least one of the two.
+    in_list = F.from_json(F.concat(F.lit("["), F.col("task_param"), F.lit("]")), ArrayType(_PARAM_SCHEMA), _JSON_OPTIONS)
+    in_object = F.from_json(F.concat(F.lit('{"a":'), F.col("task_param"), F.lit("}")), _PARAM_SCHEMA, _JSON_OPTIONS)
+    alone = in_list.isNotNull() & in_object["_corrupt"].isNull()
+    p = tasks.select("task_id", "task_type", parsed.alias("p"), alone.alias("alone"))
+    readable = F.col("p").isNotNull() & F.col("p._corrupt").isNull() & F.col("alone")
     start = F.try_to_date(_text(F.col("p.startDate")), "yyyy-MM-dd")
     end = F.try_to_date(_text(F.col("p.endDate")), "yyyy-MM-dd")
     lo, hi = _int_value(F.col("p.startAge")), _int_value(F.col("p.endAge"))
@@ -78,7 +82,7 @@ def parse_task_params(tasks: DataFrame) -> DataFrame:
         F.when(both_ages, hi).alias("max_age"),
         _text_list(F.col("p.professionals")).alias("professionals"),
         _text_list(F.col("p.cities")).alias("cities"),
-        _text(F.col("p.sex")).alias("sex"),
+        F.nullif(F.col("p.sex"), F.lit("")).alias("sex"),
         _text_list(F.col("p.keywords")).alias("keywords"),
         _int_list(F.col("p.categoryIds")).alias("category_ids"),
         _int_list(F.col("p.targetPageFlow")).alias("flow"),

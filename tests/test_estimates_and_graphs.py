@@ -128,6 +128,11 @@ def test_purchase_propensity_quality(spark, folders):
     assert auc >= 0.70
 
 
+def test_a_short_log_scores_all_sessions_alike(spark):
+    log = actions(spark, [("a", 1, "2019-08-02 7:00:00", 1), ("b", 1, "2019-08-09 7:00:00", 1)])
+    assert sorted(map(tuple, learning.purchase_propensity(log).collect())) == [("a", 0.5), ("b", 0.5)]
+
+
 def test_recommendations_are_unseen(spark, folders):
     raw = ShopTables(spark, folders["small"]).actions
     recs = learning.category_recommendations(raw, k=10)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from clickflow.operators import categories, pages, sampling, sessions
 from clickflow.operators.cohort import Cohort
 from fixtures import golden_actions, golden_users
@@ -39,6 +41,24 @@ def test_cohort_and_ratios(spark):
     assert all(v == 0.0 for v in others)
 
 
+@pytest.mark.parametrize(
+    "chosen, expected",
+    [
+        ({"professionals": ("professional_2", "none")}, ["s2", "s3"]),
+        ({"cities": ("city_1",)}, ["s1"]),
+        ({"sex": "female"}, ["s2", "s3"]),
+        ({"keywords": ("tea", "apple")}, ["s1"]),
+        ({"category_ids": (5, 6)}, ["s1"]),
+        ({"category_ids": (5, 7)}, ["s1", "s2", "s3"]),
+        ({"min_age": 19, "max_age": 20}, ["s1", "s4"]),
+        ({"cities": ("city_2",), "category_ids": (5,)}, []),
+    ],
+)
+def test_each_choice_of_a_cohort(spark, chosen, expected):
+    cohort = sessions.cohort_sessions(golden_actions(spark), golden_users(spark), Cohort(start=START, end=END, **chosen))
+    assert sorted(r.session_id for r in cohort.collect()) == expected
+
+
 def test_empty_cohort_reports_zero(spark):
     cohort = sessions.cohort_sessions(golden_actions(spark), golden_users(spark), Cohort(start=START, end=END, sex="nobody"))
     report = sessions.session_ratios(cohort).first().asDict()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickflow.operators import categories, ingest, sessions
 from clickflow.sources.versions import Versions
 from clickflow.plans import jobs, params
-from clickflow.schema import TASK_SCHEMA
+from clickflow.schema import PRODUCT_SCHEMA, TASK_SCHEMA
 from clickflow.sources.tables import ShopTables
 from fixtures import actions, golden_actions
 
@@ -39,6 +39,16 @@ def test_parse_task_params(spark):
     assert rows["t3"].problem == "unparseable" and rows["t3"].valid is False
 
 
+def test_text_after_an_object_makes_it_unreadable(spark):
+    whole = ["{}", ' {"a": "x}"} ', '{"a": [1, {}]}\n']
+    broken = ['{"a": 1} x', "{}}", "{}]", "{},{}", '{}, "b": {}', "{}} ]", "[{}]", "5", "", None]
+    parsed = params.parse_task_params(_tasks(spark, whole + ['{sex: " male"}'] + broken)).orderBy(F.substring("task_id", 2, 9).cast("int")).collect()
+    assert [r.problem for r in parsed] == ["missing_date"] * 4 + ["unparseable"] * len(broken)
+    assert parsed[3].sex == " male"
+    products = spark.createDataFrame([(i, "p", text) for i, text in enumerate(whole + broken)], PRODUCT_SCHEMA)
+    assert [r.extend_valid for r in ingest.typed_products(products).orderBy("product_id").collect()] == [True] * 3 + [False] * len(broken)
+
+
 def test_stored_run_replaces_itself(spark):
     raw = golden_actions(spark)
     path = tempfile.mkdtemp(prefix="runs-") + "/runs"
