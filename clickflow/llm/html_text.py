@@ -42,14 +42,14 @@ BLOCK_TAGS = frozenset(
 )
 #: Elements whose content is never text, and parts that stand apart from an article.
 HIDDEN_TAGS = frozenset("head iframe noscript object script style svg template title canvas math".split())
-APART_TAGS = frozenset("aside button datalist dialog footer form input menu nav select textarea".split())
+APART_TAGS = frozenset("aside button datalist dialog footer input menu nav select textarea".split())
 APART_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 APART_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|respond|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
-TAG = re.compile(r"""<!--.*?(?:-->|$)|<![^>]*(?:>|$)|<\?[^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)(?:>|$)""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|$)|<![^>]*(?:>|$)|<\?[^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*)(?:>|$)""", re.S)
 NAMED = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 LONG, DENSE, LINKED = 120, 0.2, 0.5
 
@@ -122,7 +122,7 @@ def blocks(page: str) -> list[tuple[str, float, bool, bool]]:
 
     def part(tag: str, attributes: str) -> tuple[str, bool, bool, int]:
         apart, article, named = parts[-1][1:] if parts else (False, False, 0)
-        by_name = _named_apart(attributes)
+        by_name = tag == "form" or _named_apart(attributes)  # some servers put the whole page into one form
         if tag == "main" or tag == "article" and not article and not by_name:
             named = 0
         elif by_name and tag not in ("html", "body", "article", "main"):

@@ -89,6 +89,19 @@ def test_main_text():
     assert html_text.main_text(loose) == ("the word " * 30).strip() + "\nBrief."
 
 
+def test_stray_quotes_end_with_their_tag():
+    for tag in ("<p title=it's>", '<p title="a>', "<p title='a>b\' class = \"c>d\">", '<p title=5">'):
+        assert html_text.main_text(f"{tag}It is the text.</p>") == "It is the text."
+
+
+def test_form_around_the_page():
+    """Made-up pages in one form, as some servers write them, with a form for readers at their end."""
+    text, search = "the word " * 30, '<form><p>It is the place to search for all that you want</p><input value="Go"></form>'
+    reply = f'<div><form><p>{"write to us " * 20}</p><textarea>It is the text</textarea></form></div>'
+    assert html_text.main_text(f"<body><form action=/><nav>Home</nav><p>{text}</p><p>It is the end of it.</p></form></body>") == f"{text.strip()}\nIt is the end of it."
+    assert html_text.main_text(f"<body>{search}<p>{text}</p>{reply}</body>") == text.strip()
+
+
 def test_layout_wrappers_do_not_hide_the_article():
     """Made-up pages whose wrappers carry the names of parts they do not consist of."""
     first, second, talk = ("the word " * 30).strip(), "It is the end of the story.", ("a reply to it " * 40).strip()
