@@ -1,8 +1,8 @@
 """Write tokenised documents as compressed binary files in id order, and read them.
 
-A file holds the magic bytes, three counts (documents, blocks, words), the
-documents' ids and lengths, each block's words and checksum, and the words of
-the range coder.  Files are numbered so that their names sort as their
+A file holds the magic bytes, four counts (documents, blocks, distinct token
+ids, words), the documents' ids and lengths, each block's words and checksum,
+the token ids used, most frequent first, and the words of the range coder.  Files are numbered so that their names sort as their
 documents do; each holds a bounded number of ids, or one longer document.
 
 Defined cases: a null or empty text holds only the end id; documents without
@@ -23,16 +23,16 @@ from clickflow.llm.id_coder import decode, encode
 from clickflow.llm.shared_files import write_file
 from clickflow.llm.tokens import PieceEncoder
 
-MAGIC = b"TOKENS01"
+MAGIC = b"TOKENS02"
 FILE_IDS = 8 << 20
 ROWS = 500
 NO_ID = np.iinfo(np.int64).min
 
 
 def pack_file(docs: list[int], lengths: list[int], ids: np.ndarray) -> bytes:
-    words, used, sums = encode(ids)
-    counts = np.array([len(docs), len(used), len(words)], "<i8")
-    parts = [counts, np.array(docs, "<i8"), np.array(lengths, "<i8"), used.astype("<u4"), sums.astype("<u4"), words.astype("<u2")]
+    words, used, sums, distinct = encode(ids)
+    counts = np.array([len(docs), len(used), len(distinct), len(words)], "<i8")
+    parts = [counts, np.array(docs, "<i8"), np.array(lengths, "<i8"), used.astype("<u4"), sums.astype("<u4"), distinct.astype("<u4"), words.astype("<u2")]
     return MAGIC + b"".join(p.tobytes() for p in parts)
 
 
@@ -40,13 +40,13 @@ def unpack_file(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document ids, their lengths and all ids of a file."""
     if content[:8] != MAGIC:
         raise ValueError("not a token file")
-    n_docs, n_blocks, n_words = np.frombuffer(content, "<i8", 3, 8)
-    at, parts = 32, []
-    for kind, n in (("<i8", n_docs), ("<i8", n_docs), ("<u4", n_blocks), ("<u4", n_blocks), ("<u2", n_words)):
+    n_docs, n_blocks, n_distinct, n_words = np.frombuffer(content, "<i8", 4, 8)
+    at, parts = 40, []
+    for kind, n in (("<i8", n_docs), ("<i8", n_docs), ("<u4", n_blocks), ("<u4", n_blocks), ("<u4", n_distinct), ("<u2", n_words)):
         parts.append(np.frombuffer(content, kind, n, at))
         at += parts[-1].nbytes
-    docs, lengths, used, sums, words = parts
-    return docs, lengths, decode(words, used, sums, int(lengths.sum()))
+    docs, lengths, used, sums, distinct, words = parts
+    return docs, lengths, decode(words, used, sums, distinct, int(lengths.sum()))
 
 
 def write_tokens(docs: DataFrame, encoder: PieceEncoder, end_id: int, folder: str, key: str = "doc_id", text: str = "text") -> list[tuple[str, int]]:

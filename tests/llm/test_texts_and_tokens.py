@@ -1,6 +1,7 @@
 """Source mix, classifier, page text, packing and token files on rows made up for the tests."""
 
 import os
+import zlib
 import random
 
 import numpy as np
@@ -49,11 +50,35 @@ def test_token_files_round_trip(spark, tmp_path):
 
 def test_damaged_block_is_noticed():
     ids = np.random.default_rng(0).integers(0, 50000, 9000).astype(np.uint32)
-    words, used, sums = id_coder.encode(ids)
-    assert (id_coder.decode(words, used, sums, len(ids)) == ids).all()
+    words, used, sums, distinct = id_coder.encode(ids)
+    assert (id_coder.decode(words, used, sums, distinct, len(ids)) == ids).all()
     words[50] ^= 1
     with pytest.raises(ValueError, match="block 0"):
-        id_coder.decode(words, used, sums, len(ids))
+        id_coder.decode(words, used, sums, distinct, len(ids))
+
+
+@pytest.mark.parametrize("make_ids", [
+    lambda r: [],
+    lambda r: [2**32 - 1] * 5000,
+    lambda r: r.integers(0, 2**32, 300_000),
+    lambda r: r.zipf(1.2, 60_000) % 2**32,
+    lambda r: np.tile(r.integers(0, 2**32, 700), 30),
+])
+def test_any_32_bit_ids_come_back(make_ids):
+    ids = np.array(make_ids(np.random.default_rng(3))).astype(np.uint32)
+    words, used, sums, distinct = id_coder.encode(ids)
+    assert (id_coder.decode(words, used, sums, distinct, len(ids)) == ids).all()
+
+
+def test_files_are_smaller_than_general_compression():
+    """Ids drawn as words are, the most frequent most often, without any order between them."""
+    r = np.random.default_rng(4)
+    share = 1 / (np.arange(20_000) + 3)
+    ids = r.permutation(100_000)[r.choice(20_000, 400_000, p=share / share.sum())].astype("<u4")
+    packed = token_files.pack_file([1], [len(ids)], ids)
+    assert (token_files.unpack_file(packed)[2] == ids).all()
+    blocks = ids.reshape(-1, 4000)
+    assert len(packed) < sum(len(zlib.compress(b.tobytes(), 9)) for b in blocks)
 
 
 def test_source_mix_targets(spark):
