@@ -142,14 +142,13 @@ def category_session_clicks(raw: DataFrame) -> DataFrame:
 def top_sessions_in(raw: DataFrame, categories: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` sessions with most clicks in each given category.
 
-    ``categories`` holds at most a report's worth of ids (one column,
-    ``category_id``); it is made distinct and broadcast for a semi-join, so
-    clicks on other categories are dropped before the (category, session)
-    aggregation.  A category without clicks gives no rows.
+    Clicks on categories other than those in ``categories.category_id`` are
+    dropped before the (category, session) aggregation; Spark broadcasts the
+    ids where it finds them small.  A category without clicks gives no rows.
     """
     wanted = categories.select("category_id").distinct()
     clicks = raw.where(F.col("click_category_id").isNotNull() & (F.col("click_category_id") != -1))
-    clicks = clicks.join(F.broadcast(wanted), clicks["click_category_id"] == wanted["category_id"], "left_semi")
+    clicks = clicks.join(wanted, clicks["click_category_id"] == wanted["category_id"], "left_semi")
     counts = clicks.groupBy(F.col("click_category_id").alias("category_id"), "session_id").agg(
         F.count(F.lit(1)).alias("click_count")
     )
