@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "clickflow") -> SparkSession:
@@ -64,6 +65,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}"
 
 
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "500",
+}
+#: Up to so many keys, 8 bytes each, are sent to every task, so that the rows they select need no shuffle.
+BROADCAST_KEYS = 1_000_000
+
+
+def small_tasks(spark: SparkSession) -> None:
+    """Let Spark cut tables into smaller tasks than usual.
+
+    The shop's logs take a few bytes a row in their files and hundreds in
+    memory, so a task of Spark's usual size sorts or groups gigabytes.
+    Values that the session has set itself stay.
+    """
+    for name, value in _TASK_SIZES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def materialise(df):
     """Checkpoint ``df`` eagerly into the session's checkpoint folder.
 
@@ -73,3 +95,9 @@ def materialise(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def selecting(keys):
+    """``keys`` for a join that selects from a large table, broadcast if they are few; counted first, as Spark would shuffle the table before it knew."""
+    keys = materialise(keys)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys

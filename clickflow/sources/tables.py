@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.schema import TABLE_SCHEMAS, check_columns
+from clickflow.session import small_tasks
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,6 +21,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     The declared schema is passed to the reader, so no file is sampled for
     inference, and the stored types are compared with it before any job runs.
     """
+    small_tasks(spark)
     schema = TABLE_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(table_path(folder, name))
     return check_columns(df, schema, name)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickflow.schema import RAW_ACTION_SCHEMA
+from clickflow.session import small_tasks
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -22,6 +23,7 @@ def read_action_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     ``path`` is a folder that receives new Parquet files, or one Parquet
     file.  Each micro-batch takes at most ``max_files_per_trigger`` new files.
     """
+    small_tasks(spark)
     source = path if _is_dir(spark, path) else path.rstrip("/") + "*"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
