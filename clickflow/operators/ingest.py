@@ -99,8 +99,11 @@ def dedupe_actions(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*RAW_ACTION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in RAW_ACTION_COLUMNS])
+def row_digest() -> list[Column]:
+    """128 bits that name a raw row, as columns `digest_a` and `digest_b`."""
+    # The hash passes over nulls, so their places are hashed too.
+    parts = [*(F.col(c).isNull() for c in RAW_ACTION_COLUMNS), *RAW_ACTION_COLUMNS]
+    return [F.xxhash64(*parts).alias("digest_a"), F.xxhash64(F.lit("b"), *parts).alias("digest_b")]
 
 
 def new_late_rows(log: DataFrame, late: DataFrame) -> DataFrame:
@@ -108,18 +111,13 @@ def new_late_rows(log: DataFrame, late: DataFrame) -> DataFrame:
 
     Equal rows share their load date, so the log is first cut to the
     batch's dates (a semi-join on the partition column, which Spark prunes
-    to those partitions), and both sides are made distinct map-side, so a
-    row re-delivered many times is one row before the shuffle.  The join
-    key is a 64-bit hash of the whole row; exact null-safe equality of every
-    column is checked on top of it, so a hash collision cannot drop a row.
+    to those partitions).  Of its rows only 128-bit digests are shuffled,
+    made distinct map-side, so a row re-delivered many times is one digest.
     """
-    late_distinct = late.select(*RAW_ACTION_COLUMNS).distinct()
-    dates = late_distinct.select("date").distinct()
-    log_distinct = log.select(*RAW_ACTION_COLUMNS).join(F.broadcast(dates), "date", "left_semi").distinct()
-    left = late_distinct.withColumn("_row_hash", F.xxhash64(*RAW_ACTION_COLUMNS))
-    right = log_distinct.withColumn("_row_hash", F.xxhash64(*RAW_ACTION_COLUMNS))
-    cond = (left["_row_hash"] == right["_row_hash"]) & _null_safe_keys(left, right)
-    return left.join(right, cond, "left_anti").drop("_row_hash")
+    new = late.select(*RAW_ACTION_COLUMNS).distinct().select("*", *row_digest())
+    dates = new.select("date").distinct()
+    held = log.join(F.broadcast(dates), "date", "left_semi").select(*row_digest()).distinct()
+    return new.join(held, ["digest_a", "digest_b"], "left_anti").select(*RAW_ACTION_COLUMNS)
 
 
 def merge_late_actions(log: DataFrame, late: DataFrame) -> DataFrame:

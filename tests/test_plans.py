@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickflow.operators import categories, pages, sessions
+from clickflow.operators import categories, crawlers, ingest, pages, sessions
 from clickflow.sources.tables import ShopTables
 
 
@@ -39,3 +39,18 @@ def test_top_sessions_limit_runs_before_shuffle(spark, folders):
     df = categories.top_sessions_per_category(raw, 10)
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_logs_are_read_in_small_tasks(spark, folders):
+    ShopTables(spark, folders["small"]).actions
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+
+
+def test_late_merge_moves_only_digests_of_the_log(spark, folders):
+    t = ShopTables(spark, folders["small"])
+    plan = ingest.new_late_rows(t.actions, t.late_actions)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(digest_a" in plan
+
+
+def test_slow_accounts_are_ruled_out_before_rows_move(spark, folders):
+    assert "LeftSemi" in _plan(crawlers.find_crawlers(ShopTables(spark, folders["small"]).actions))
