@@ -18,8 +18,6 @@ group, at the price of keeping every group in the state store.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -42,32 +40,17 @@ def stream_ingest(stream: DataFrame, clean_path: str, quarantine_path: str, chec
     run_until_caught_up(bad.writeStream.format("parquet").option("path", quarantine_path), f"{checkpoint}/quarantine")
 
 
-def _null_safe(left: DataFrame, right: DataFrame):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in RAW_ACTION_COLUMNS])
-
-
 def _append_absent(batch: DataFrame, target_path: str, extra: dict | None = None) -> None:
-    """Append the batch's distinct rows that the target does not hold yet.
-
-    Equal rows share their load date, so only the target's partitions for
-    the batch's dates are read (the semi-join on the partition column lets
-    Spark prune the others).
-    """
+    """Append the batch's distinct rows that the target does not hold yet."""
     spark = batch.sparkSession
-    rows = batch.select(*RAW_ACTION_COLUMNS).distinct()
     if sinks.path_exists(spark, target_path):
-        schema = RAW_ACTION_SCHEMA
-        if extra:
-            schema = StructType([*RAW_ACTION_SCHEMA.fields, *[StructField(k, StringType()) for k in extra]])
-        stored = spark.read.schema(schema).parquet(target_path)
-        dates = rows.select("date").distinct()
-        stored = stored.join(F.broadcast(dates), "date", "left_semi").select(*RAW_ACTION_COLUMNS)
-        rows = rows.join(stored, _null_safe(rows, stored), "left_anti")
+        schema = StructType([*RAW_ACTION_SCHEMA.fields, *[StructField(k, StringType()) for k in extra or {}]])
+        rows = ingest.new_late_rows(spark.read.schema(schema).parquet(target_path), batch)
+    else:
+        rows = batch.select(*RAW_ACTION_COLUMNS).distinct()
     for name, value in (extra or {}).items():
         rows = rows.withColumn(name, F.lit(value))
-    rows = materialise(rows)
-    if not rows.isEmpty():
-        rows.write.mode("append").partitionBy("date").parquet(target_path)
+    rows.write.mode("append").partitionBy("date").parquet(target_path)
 
 
 def stream_dedupe(stream: DataFrame, target_path: str, checkpoint: str) -> None:
