@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickflow.operators.ingest import counted_actions
 from clickflow.operators.pages import with_next_page
-from clickflow.session import materialise
+from clickflow.session import materialise, selecting
 
 
 def _longer(places: DataFrame, length: int) -> DataFrame:
@@ -26,11 +26,13 @@ def frequent_page_paths(raw: DataFrame, min_percent: float = 1) -> DataFrame:
 
     No path is frequent unless every shorter one inside it is.  So frequent
     pairs are found first, and each round joins the places of frequent paths
-    to paths of up to twice their length.  The rounds grow with the logarithm
+    to paths of up to twice their length.  Sessions go by 128-bit digests of
+    their ids, since every round shuffles one per action.  The rounds grow with the logarithm
     of the longest frequent path, and rows are dealt by session and position,
     so a very long session is spread over many tasks.
     """
-    steps = materialise(with_next_page(counted_actions(raw)))
+    actions = counted_actions(raw).withColumn("session_id", F.unhex(F.md5("session_id")))
+    steps = materialise(with_next_page(actions))
     least = steps.where("seq = 1").count() * min_percent / 100
     places, length, found = steps.where("to_page is not null").select("session_id", "seq", F.array("from_page", "to_page").alias("path")), 2, []
     while True:
@@ -39,6 +41,6 @@ def frequent_page_paths(raw: DataFrame, min_percent: float = 1) -> DataFrame:
         longest = found[-1].where(F.size("path") == length).select("path")
         if longest.isEmpty():
             break
-        places = _longer(materialise(places.where(F.size("path") == length).join(longest, "path", "left_semi")), length)
+        places = _longer(materialise(places.where(F.size("path") == length).join(selecting(longest), "path", "left_semi")), length)
         length *= 2
     return reduce(DataFrame.unionAll, found).select(F.array_join("path", "_").alias("path"), F.size("path").alias("length"), "sessions")
