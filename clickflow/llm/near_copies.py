@@ -38,7 +38,7 @@ from clickflow.llm.batches import small_batches
 from clickflow.llm.shared_files import new_folder
 from clickflow.llm.words import hash_words, mix, shingles, text_slices
 from clickflow.operators.components import connected_components
-from clickflow.session import materialise
+from clickflow.session import materialise, selecting
 
 BAND_RATIO = 1.5
 BLOCK = 4096
@@ -47,8 +47,6 @@ SKETCH_WORDS = 16
 PAIR_COST = 0.005
 #: Share of sets that have to index their empty segments.
 KEEP_EMPTY = 0.05
-#: Up to so many ids, 8 bytes each, are sent to every task, so that the texts they select need no shuffle.
-BROADCAST_IDS = 1_000_000
 #: Rows that can have near copies.
 LINKABLE = "n > 0 and id is not null"
 
@@ -244,14 +242,12 @@ def _possible_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
     return dealt.repartition(shards, "bucket", "cell").mapInArrow(compare, "a long, b long").distinct()
 
 
-def _selecting(ids: DataFrame) -> DataFrame:
-    """``ids`` for a join with the texts, broadcast if they are few; counted first, as Spark would shuffle the texts before it knew."""
-    ids = materialise(ids)
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-
-
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full sets reach the threshold; sets are built for the documents of these pairs."""
+    """The pairs whose full sets reach the threshold.
+
+    Full sets are as large as the texts, so each pair moves one of them only:
+    the set of `b` goes to `a`, whose own set goes there once for all its pairs.
+    """
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -259,12 +255,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
                 b = whole.slice(i, 1000)
                 items = [s.view(np.int64) for s in shingle_sets(b.column(1), words)]
                 borders = pa.array(np.cumsum([0, *map(len, items)]), pa.int32())
-                yield pa.record_batch([b.column(0), pa.ListArray.from_arrays(borders, np.concatenate(items))], names=["id", "items"])
+                yield pa.record_batch([b.column(0), pa.ListArray.from_arrays(borders, np.concatenate(items)), b.column(2)], names=["id", "items", "partners"])
+
+    def sets(chosen: DataFrame) -> DataFrame:
+        return docs.join(selecting(chosen), "id").select("id", "text", "partners").mapInArrow(full_sets, "id long, items array<long>, partners array<long>")
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialise(docs.join(_selecting(ends), "id", "left_semi").mapInArrow(full_sets, "id long, items array<long>"))
-    left = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("a_items")), "a")
-    both = left.join(sets.select(F.col("id").alias("b"), F.col("items").alias("b_items")), "b")
+    a = sets(pairs.select(F.col("a").alias("id")).distinct().withColumn("partners", F.lit(None).cast("array<long>")))
+    b = sets(pairs.groupBy(F.col("b").alias("id")).agg(F.collect_list("a").alias("partners")))
+    sent = b.select(F.explode("partners").alias("a"), F.col("id").alias("b"), F.col("items").alias("b_items"))
+    both = sent.join(a.select(F.col("id").alias("a"), F.col("items").alias("a_items")), "a")
     same = F.size(F.array_intersect("a_items", "b_items"))
     return materialise(both.where(100 * same >= percent * (F.size("a_items") + F.size("b_items") - same)).select("a", "b"))
 
@@ -323,4 +322,4 @@ def keep_one(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc
     found = materialise(groups(rows, words, percent, row, text).select(row, "component_id"))
     order = F.struct(F.col(key).isNull().alias("without_id"), F.col(key).alias("id"), F.col(row).alias("row"))
     kept = found.join(rows.select(row, key), row).groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first.row").alias(row))
-    return rows.join(_selecting(found.select(row).join(kept, row, "left_anti")), row, "left_anti").drop(row)
+    return rows.join(selecting(found.select(row).join(kept, row, "left_anti")), row, "left_anti").drop(row)

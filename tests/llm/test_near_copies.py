@@ -93,3 +93,12 @@ def test_keep_one_and_empty_table(spark):
     assert [r.id for r in near_copies.keep_one(twice.unionAll(twice)).collect()] == [1]
     assert near_copies.keep_one(docs).columns == docs.columns
     assert near_copies.keep_one(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_full_sets_are_not_stored(spark, monkeypatch):
+    stored, keep = [], near_copies.materialise
+    monkeypatch.setattr(near_copies, "materialise", lambda df: stored.append(df.columns) or keep(df))
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, "u v w x y z")], "id long, text string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
+    assert [tuple(r) for r in near_copies._verified(pairs, docs, 3, 80).collect()] == [(1, 2)]
+    assert all("items" not in columns for columns in stored)
