@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.operators.categories import category_events
@@ -117,7 +117,7 @@ def category_recommendations(raw: DataFrame, k: int = 10, rank: int = 16, max_it
     already seen ``s`` categories needs ``k + s`` candidates so that ``k``
     unseen ones remain, so users are served in tiers of seen-count (powers
     of four) with a candidate list sized for the tier's largest ``s``; no
-    user's list is cut short.  Seen categories are removed with an anti-join.
+    user's list is cut short.  Seen categories are removed within the list.
     """
     raw_feedback = materialise(category_feedback(raw))
     # ALS needs int ids; user ids are bigint, so each user gets a dense index.
@@ -156,10 +156,13 @@ def category_recommendations(raw: DataFrame, k: int = 10, rank: int = 16, max_it
     recs = parts[0]
     for extra in parts[1:]:
         recs = recs.unionByName(extra)
-    flat = recs.select("user", F.inline("recommendations")).withColumnRenamed("rating", "score")
-    unseen = flat.join(feedback.select("user", "item"), ["user", "item"], "left_anti")
-    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
-    ranked = unseen.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= k)
+    known = feedback.groupBy("user").agg(F.collect_set("item").alias("known"))
+    unseen = F.filter("recommendations", lambda r: ~F.array_contains("known", r["item"]))
+    best = F.slice(F.array_sort(F.transform(unseen, lambda r: F.struct((-r["rating"]).alias("order"), r["item"].alias("item")))), 1, k)
+    ranked = recs.join(known, "user").select("user", F.posexplode(best).alias("place", "best"))
     return ranked.join(user_index, "user").select(
-        "user_id", "rank", F.col("item").cast("bigint").alias("category_id"), F.col("score").cast("double")
+        "user_id",
+        (F.col("place") + 1).cast("bigint").alias("rank"),
+        F.col("best.item").cast("bigint").alias("category_id"),
+        (-F.col("best.order")).cast("double").alias("score"),
     )
