@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -242,28 +242,58 @@ def _possible_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
     return dealt.repartition(shards, "bucket", "cell").mapInArrow(compare, "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full sets reach the threshold.
+def fine_sketch(sets: np.ndarray) -> np.ndarray:
+    """The set's size, then parities like those of `sketch` on at least four bits a shingle, up to a million bits."""
+    bits = min(1 << 20, 64 << ((4 * len(sets) - 1) // 64).bit_length())
+    counts = np.bincount((mix(sets ^ np.uint64(0x5BD1E995)) & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.r_[len(sets), np.packbits(counts & 1).view(np.int64)]
+
+
+def sketches_allow(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets can be linked; the longer sketch is folded to the length of the other."""
+    short, long = sorted((a[1:], b[1:]), key=len)
+    distance = np.bitwise_count((short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)))).view(np.uint64)).sum()
+    return int(distance) <= most_different(int(a[0] + b[0]), percent)
 
-    Full sets are as large as the texts, so each pair moves one of them only:
-    the set of `b` goes to `a`, whose own set goes there once for all its pairs.
+
+def _side_by_side(pairs: DataFrame, docs: DataFrame, words: int, describe: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """`a, b, a_items, b_items`: each pair with what ``describe`` makes of both shingle sets.
+
+    That of `b` is sent to `a`, whose own goes there once for all its pairs.
     """
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for i in range(0, whole.num_rows, 1000):
                 b = whole.slice(i, 1000)
-                items = [s.view(np.int64) for s in shingle_sets(b.column(1), words)]
+                items = [describe(s) for s in shingle_sets(b.column(1), words)]
                 borders = pa.array(np.cumsum([0, *map(len, items)]), pa.int32())
                 yield pa.record_batch([b.column(0), pa.ListArray.from_arrays(borders, np.concatenate(items)), b.column(2)], names=["id", "items", "partners"])
 
     def sets(chosen: DataFrame) -> DataFrame:
-        return docs.join(selecting(chosen), "id").select("id", "text", "partners").mapInArrow(full_sets, "id long, items array<long>, partners array<long>")
+        return docs.join(selecting(chosen), "id").select("id", "text", "partners").mapInArrow(described, "id long, items array<long>, partners array<long>")
 
     a = sets(pairs.select(F.col("a").alias("id")).distinct().withColumn("partners", F.lit(None).cast("array<long>")))
     b = sets(pairs.groupBy(F.col("b").alias("id")).agg(F.collect_list("a").alias("partners")))
     sent = b.select(F.explode("partners").alias("a"), F.col("id").alias("b"), F.col("items").alias("b_items"))
-    both = sent.join(a.select(F.col("id").alias("a"), F.col("items").alias("a_items")), "a")
+    return sent.join(a.select(F.col("id").alias("a"), F.col("items").alias("a_items")), "a").select("a", "b", "a_items", "b_items")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose full sets reach the threshold.
+
+    Full sets are larger than the texts, so finer sketches, a tenth of their
+    size, first rule out nearly all pairs that fail.
+    """
+
+    def allowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            left, right = b.column(2), b.column(3)
+            keep = [sketches_allow(left[i].values.to_numpy(), right[i].values.to_numpy(), percent) for i in range(b.num_rows)]
+            yield b.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    possible = materialise(_side_by_side(pairs, docs, words, fine_sketch).mapInArrow(allowed, "a long, b long").distinct())
+    both = _side_by_side(possible, docs, words, lambda s: s.view(np.int64))
     same = F.size(F.array_intersect("a_items", "b_items"))
     return materialise(both.where(100 * same >= percent * (F.size("a_items") + F.size("b_items") - same)).select("a", "b"))
 

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from clickflow.llm import near_copies
@@ -102,3 +103,12 @@ def test_full_sets_are_not_stored(spark, monkeypatch):
     pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
     assert [tuple(r) for r in near_copies._verified(pairs, docs, 3, 80).collect()] == [(1, 2)]
     assert all("items" not in columns for columns in stored)
+
+
+def test_fine_sketches_never_exceed_the_true_distance():
+    r = np.random.default_rng(5)
+    for n, m, common in ((1, 1, 1), (3, 4, 3), (500, 620, 500), (900, 1100, 880), (4000, 4100, 100)):
+        items = np.unique(r.integers(0, 1 << 63, n + m - common, dtype=np.uint64))
+        a, b = items[:n], items[n - common :]
+        linked = 100 * common >= 80 * (n + m - common)
+        assert near_copies.sketches_allow(near_copies.fine_sketch(a), near_copies.fine_sketch(b), 80) == linked
