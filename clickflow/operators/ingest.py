@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from clickflow.functions.lists import id_list_is_valid, parse_id_list, try_parse_id_list
 from clickflow.functions.times import parse_action_time, parse_load_date
 from clickflow.schema import CLEAN_ACTION_COLUMNS, ID_LIST_COLUMNS, RAW_ACTION_COLUMNS
+from clickflow.session import materialise
+
+#: Up to so many digests of repeated rows, 8 bytes each, are sent to every task.
+MOST_REPEATED = 8_000_000
 
 # Rejection reasons, in the order they are tested; a row gets the first that applies.
 REJECT_NULL_SESSION = "null_session"
@@ -89,14 +93,28 @@ def counted_actions(raw: DataFrame, start: str | None = None, end: str | None =
     return typed.where(F.col("action_time").isNotNull())
 
 
-def dedupe_actions(raw: DataFrame) -> DataFrame:
+def _counted_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*RAW_ACTION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def dedupe_actions(raw: DataFrame, most_repeated: int = MOST_REPEATED) -> DataFrame:
     """One row per distinct raw row with ``copies``, the number of equal input rows.
 
-    Grouping compares nulls as equal and text exactly.  The count is
-    combined map-side, so a row re-delivered many times is reduced before
-    the shuffle.
+    Grouping compares nulls as equal and text exactly.  Few rows of a log are
+    delivered twice, so 64-bit digests are counted first.  A row whose digest
+    is the only one of its kind has no copy and stays where it is; the others
+    are grouped by all their columns.  Where over ``most_repeated`` digests
+    occur again, they would be too many to send to every task, and all rows are
+    grouped.
     """
-    return raw.groupBy(*RAW_ACTION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    digest = row_digest()[0]
+    counts = raw.select(digest).groupBy("digest_a").agg(F.count(F.lit(1)).alias("n"))
+    repeated = materialise(counts.where(F.col("n") > 1).select("digest_a"))
+    if repeated.count() > most_repeated:
+        return _counted_copies(raw)
+    named, repeated = raw.select("*", digest), F.broadcast(repeated)
+    single = named.join(repeated, "digest_a", "left_anti").select(*RAW_ACTION_COLUMNS, F.lit(1).cast("bigint").alias("copies"))
+    return single.unionByName(_counted_copies(named.join(repeated, "digest_a", "left_semi")))
 
 
 def row_digest() -> list[Column]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from clickflow.operators import categories, crawlers, ingest, pages, sessions
+from clickflow.schema import RAW_ACTION_SCHEMA
 from clickflow.sources.tables import ShopTables
 
 
@@ -52,5 +53,15 @@ def test_late_merge_moves_only_digests_of_the_log(spark, folders):
     assert "hashpartitioning(digest_a" in plan
 
 
+def test_rows_without_copies_are_not_moved_to_count_copies(spark):
+    rows = [("2019-08-01", 1, "a", 1, None), ("2019-08-01", 1, "a", 1, None), ("2019-08-01", 1, "a", 2, None), ("2019-08-01", 1, "a", 2, "x")]  # made up for the test
+    raw = spark.createDataFrame([(*r, *[None] * 8) for r in rows], RAW_ACTION_SCHEMA)
+    expected = [(1, None, 2), (2, None, 1), (2, "x", 1)]
+    for most_repeated, joins in ((1, 2), (0, 0)):
+        found = ingest.dedupe_actions(raw, most_repeated)
+        assert _plan(found).count("BroadcastHashJoin") == joins
+        assert sorted(((r.page_id, r.action_time, r.copies) for r in found.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_slow_accounts_are_ruled_out_before_rows_move(spark, folders):
     assert "LeftSemi" in _plan(crawlers.find_crawlers(ShopTables(spark, folders["small"]).actions))
