@@ -131,11 +131,13 @@ def new_late_rows(log: DataFrame, late: DataFrame) -> DataFrame:
     batch's dates (a semi-join on the partition column, which Spark prunes
     to those partitions).  Of its rows only 128-bit digests are shuffled,
     made distinct map-side, so a row re-delivered many times is one digest.
+    They are merged in order and never broadcast: the log's files are so
+    small for their rows that Spark would take its digests for few.
     """
     new = late.select(*RAW_ACTION_COLUMNS).distinct().select("*", *row_digest())
     dates = new.select("date").distinct()
     held = log.join(F.broadcast(dates), "date", "left_semi").select(*row_digest()).distinct()
-    return new.join(held, ["digest_a", "digest_b"], "left_anti").select(*RAW_ACTION_COLUMNS)
+    return new.join(held.hint("merge"), ["digest_a", "digest_b"], "left_anti").select(*RAW_ACTION_COLUMNS)
 
 
 def merge_late_actions(log: DataFrame, late: DataFrame) -> DataFrame:

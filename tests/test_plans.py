@@ -53,6 +53,12 @@ def test_late_merge_moves_only_digests_of_the_log(spark, folders):
     assert "hashpartitioning(digest_a" in plan
 
 
+def test_late_merge_never_broadcasts_digests_of_the_log(spark, folders):
+    t = ShopTables(spark, folders["small"])
+    plan = ingest.new_late_rows(t.actions, t.late_actions)._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "LeftAnti" in line and "SortMergeJoin" in line]
+
+
 def test_rows_without_copies_are_not_moved_to_count_copies(spark):
     rows = [("2019-08-01", 1, "a", 1, None), ("2019-08-01", 1, "a", 1, None), ("2019-08-01", 1, "a", 2, None), ("2019-08-01", 1, "a", 2, "x")]  # made up for the test
     raw = spark.createDataFrame([(*r, *[None] * 8) for r in rows], RAW_ACTION_SCHEMA)
