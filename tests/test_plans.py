@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from clickflow.operators import categories, crawlers, ingest, pages, sessions
 from clickflow.schema import RAW_ACTION_SCHEMA
-from clickflow.sources.tables import ShopTables
+from clickflow.sources.tables import ShopTables, table_path
+from clickflow.streaming.sources import read_action_stream
 
 
 def _plan(df) -> str:
@@ -47,6 +48,14 @@ def test_logs_are_read_in_small_tasks(spark, folders):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
 
 
+def test_streams_read_logs_in_small_tasks(spark, folders):
+    own = spark.newSession()
+    assert own.conf.get("spark.sql.files.maxPartitionBytes") != "16m"
+    read_action_stream(own, table_path(folders["small"], "user_visit_action"))
+    assert own.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "32m"
+
+
 def test_late_merge_moves_only_digests_of_the_log(spark, folders):
     t = ShopTables(spark, folders["small"])
     plan = ingest.new_late_rows(t.actions, t.late_actions)._jdf.queryExecution().executedPlan().toString()
