@@ -67,7 +67,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 _TASK_SIZES = {
     "spark.sql.files.maxPartitionBytes": "16m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "500",
 }
 #: Up to so many keys, 8 bytes each, are sent to every task, so that the rows they select need no shuffle.

@@ -53,7 +53,7 @@ def test_streams_read_logs_in_small_tasks(spark, folders):
     assert own.conf.get("spark.sql.files.maxPartitionBytes") != "16m"
     read_action_stream(own, table_path(folders["small"], "user_visit_action"))
     assert own.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
-    assert own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "32m"
+    assert own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
 
 
 def test_late_merge_moves_only_digests_of_the_log(spark, folders):
