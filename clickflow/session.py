@@ -69,6 +69,8 @@ _TASK_SIZES = {
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "500",
+    # Tasks write up to so many load dates side by side; otherwise each would sort all its rows by date in memory first.
+    "spark.sql.maxConcurrentOutputFileWriters": "400",
 }
 #: Up to so many keys, 8 bytes each, are sent to every task, so that the rows they select need no shuffle.
 BROADCAST_KEYS = 1_000_000

@@ -56,6 +56,12 @@ def test_streams_read_logs_in_small_tasks(spark, folders):
     assert own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
 
 
+def test_streams_write_load_dates_side_by_side(spark, folders):
+    own = spark.newSession()
+    read_action_stream(own, table_path(folders["small"], "user_visit_action"))
+    assert int(own.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 366
+
+
 def test_late_merge_moves_only_digests_of_the_log(spark, folders):
     t = ShopTables(spark, folders["small"])
     plan = ingest.new_late_rows(t.actions, t.late_actions)._jdf.queryExecution().executedPlan().toString()
