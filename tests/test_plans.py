@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from clickflow.operators import categories, crawlers, ingest, pages, sessions
+from clickflow.plans import jobs
 from clickflow.schema import RAW_ACTION_SCHEMA
 from clickflow.sources.tables import ShopTables, table_path
 from clickflow.streaming.sources import read_action_stream
@@ -62,6 +63,16 @@ def test_streams_write_load_dates_side_by_side(spark, folders):
     assert int(own.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 366
 
 
+def test_tasks_do_not_sort_their_rows_to_write_load_dates(spark, folders, tmp_path):
+    ingest.clean_actions(ShopTables(spark, folders["small"]).actions).createOrReplaceTempView("clean_rows")
+    spark.sql(f"CREATE TABLE clean_by_date ({jobs.CLEAN_DDL}) USING parquet PARTITIONED BY (date) LOCATION '{tmp_path}/clean'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO clean_by_date BY NAME SELECT * FROM clean_rows").first()[0]
+    finally:
+        spark.sql("DROP TABLE clean_by_date")
+    assert "WriteFiles" in plan and "Sort" not in plan
+
+
 def test_late_merge_moves_only_digests_of_the_log(spark, folders):
     t = ShopTables(spark, folders["small"])
     plan = ingest.new_late_rows(t.actions, t.late_actions)._jdf.queryExecution().executedPlan().toString()
