@@ -15,10 +15,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.lists import id_list_is_valid, parse_id_list, try_parse_id_list
 from clickflow.functions.times import parse_action_time, parse_load_date
 from clickflow.schema import CLEAN_ACTION_COLUMNS, ID_LIST_COLUMNS, RAW_ACTION_COLUMNS
-from clickflow.session import materialise
-
-#: Up to so many digests of repeated rows, 8 bytes each, are sent to every task.
-MOST_REPEATED = 8_000_000
+from clickflow.session import BROADCAST_DIGESTS, materialise
 
 # Rejection reasons, in the order they are tested; a row gets the first that applies.
 REJECT_NULL_SESSION = "null_session"
@@ -97,7 +94,7 @@ def _counted_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*RAW_ACTION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def dedupe_actions(raw: DataFrame, most_repeated: int = MOST_REPEATED) -> DataFrame:
+def dedupe_actions(raw: DataFrame, most_repeated: int = BROADCAST_DIGESTS) -> DataFrame:
     """One row per distinct raw row with ``copies``, the number of equal input rows.
 
     Grouping compares nulls as equal and text exactly.  Few rows of a log are

@@ -15,7 +15,7 @@ from clickflow.operators.ingest import counted_actions, distinct_users
 from clickflow.operators.pages import with_next_page
 from clickflow.operators.sessions import PROFILE_COLUMNS, session_ratios_by
 from clickflow.plans.params import parse_task_params
-from clickflow.session import materialise
+from clickflow.session import BROADCAST_DIGESTS, materialise, selecting
 from clickflow.sources.tables import ShopTables
 from clickflow.sources.versions import Versions
 
@@ -34,7 +34,7 @@ def _passes(wanted: str, value: str) -> Column:
     return (F.size(wanted) == 0) | F.array_contains(wanted, F.col(value))
 
 
-def session_results(actions: DataFrame, users: DataFrame, tasks: DataFrame, dates: tuple) -> DataFrame:
+def session_results(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
     """Session statistics of each task's cohort, one row per statistic; ``actions`` are typed and counted."""
     daily = actions.groupBy("session_id", "date").agg(
         F.min(F.when(F.col("user_id").isNotNull(), F.struct("action_time", "user_id"))).alias("first_user"),
@@ -44,13 +44,18 @@ def session_results(actions: DataFrame, users: DataFrame, tasks: DataFrame, date
         F.collect_set("search_keyword").alias("searched"),
         F.collect_set("click_category_id").alias("clicked"),
     )
-    chosen = daily.join(_days(tasks, dates, "task_id", "keywords", "category_ids"), "date")
-    whole = chosen.groupBy("task_id", "session_id").agg(
-        F.min("first_user").alias("first_user"),
-        F.timestamp_diff("SECOND", F.min("first"), F.max("last")).alias("visit_length"),
-        F.sum("steps").alias("step_length"),
-        F.max((F.size("keywords") == 0) | F.arrays_overlap("searched", "keywords")).alias("searched"),
-        F.max((F.size("category_ids") == 0) | F.arrays_overlap("clicked", "category_ids")).alias("clicked"),
+    # A session's few days stay in one row, so that no task's rows are sorted or moved to put them together again.
+    days = daily.groupBy("session_id").agg(F.collect_list(F.struct("date", "first_user", "first", "last", "steps", "searched", "clicked")).alias("days"))
+    wanted = tasks.select("task_id", "start_date", "end_date", "keywords", "category_ids")
+    within = F.filter("days", lambda d: (d["date"] > F.col("start_date")) & (d["date"] < F.col("end_date")))
+    chosen = days.crossJoin(F.broadcast(wanted)).select("task_id", "session_id", "keywords", "category_ids", within.alias("days"))
+    whole = chosen.where(F.size("days") > 0).select(
+        "task_id",
+        F.array_min("days.first_user").alias("first_user"),
+        F.timestamp_diff("SECOND", F.array_min("days.first"), F.array_max("days.last")).alias("visit_length"),
+        F.aggregate("days.steps", F.lit(0).cast("long"), lambda n, steps: n + steps).alias("step_length"),
+        ((F.size("keywords") == 0) | F.exists("days.searched", lambda words: F.arrays_overlap(words, F.col("keywords")))).alias("searched"),
+        ((F.size("category_ids") == 0) | F.exists("days.clicked", lambda ids: F.arrays_overlap(ids, F.col("category_ids")))).alias("clicked"),
     )
     known = whole.where("searched and clicked").withColumn("user_id", F.col("first_user.user_id"))
     profiled = known.join(distinct_users(users).select("user_id", *PROFILE_COLUMNS), "user_id")
@@ -75,16 +80,20 @@ def page_results(actions: DataFrame, tasks: DataFrame, dates: tuple) -> DataFram
     leave out some of their rows.
     """
     spans = _days(tasks, dates, "start_date", "end_date")
-    span, day = F.struct("start_date", "end_date"), F.struct("date")
-    rows = actions.select("session_id", "date", "action_time", "page_id")
-    several = materialise(rows.groupBy("session_id").agg(F.min("date").alias("a"), F.max("date").alias("b")).where("a < b").select("session_id"))
-
-    def pairs(chosen: DataFrame, within: Column) -> DataFrame:
-        keyed = chosen.withColumn("session_id", F.struct(within.alias("within"), "session_id"))
-        return with_next_page(keyed).groupBy("session_id.within", "from_page", "to_page").agg(F.count(F.lit(1)).alias("n")).select("within.*", "from_page", "to_page", "n")
-
-    once = pairs(rows.join(several, "session_id", "left_anti"), day).join(spans, "date").drop("date")
-    anew = pairs(rows.join(several, "session_id", "left_semi").join(spans, "date"), span)
+    # Sessions are named by digests of 128 bits, which take half the memory of their ids.
+    digests = [F.xxhash64("session_id").alias("digest_a"), F.xxhash64(F.lit("b"), "session_id").alias("digest_b")]
+    rows = actions.select(*digests, "date", "action_time", "page_id")
+    # Half of a digest can name two sessions; both are then ordered anew, which is right for any session.
+    several = selecting(rows.groupBy("digest_a").agg(F.min("date").alias("a"), F.max("date").alias("b")).where("a < b").select("digest_a"), BROADCAST_DIGESTS)
+
+    def pairs(chosen: DataFrame, *within: str) -> DataFrame:
+        keyed = chosen.select(F.struct(*within, "digest_a", "digest_b").alias("session_id"), "action_time", "page_id")
+        return with_next_page(keyed).groupBy(*(f"session_id.{c}" for c in within), "from_page", "to_page").agg(F.count(F.lit(1)).alias("n"))
+
+    once = pairs(rows.join(several, "digest_a", "left_anti"), "date").join(spans, "date").drop("date")
+    # Dealt out before they are repeated for each span, since a task that reads the log can hold very many of them.
+    spread = rows.join(several, "digest_a", "left_semi").repartition("digest_a", "digest_b", "date")
+    anew = pairs(spread.join(spans, "date"), "start_date", "end_date")
     keys = ["start_date", "end_date", "from_page"]
     counts = materialise(once.unionByName(anew).groupBy(*keys, "to_page").agg(F.sum("n").alias("n")))
 
@@ -110,7 +119,7 @@ def run_stored_tasks(tables: ShopTables, results: str) -> DataFrame:
     actions = counted_actions(tables.actions, *bounds)
     dates = tuple(actions.agg(F.min("date"), F.max("date")).first())
     by_kind = [tasks.where(F.col("task_type") == kind) for kind in ("session", "page")]
-    found = session_results(actions, tables.users, by_kind[0], dates), page_results(actions, by_kind[1], dates)
+    found = session_results(actions, tables.users, by_kind[0]), page_results(actions, by_kind[1], dates)
     rows = [r.withColumn("part", F.col("task_id")) for r in found]
     new = Versions(tables.spark, results).publish({SESSION_TABLE: (rows[0], ids["session"]), PAGE_TABLE: (rows[1], ids["page"])})
     return new.read(SESSION_TABLE, RESULT_SCHEMA, ids["session"]).unionAll(new.read(PAGE_TABLE, RESULT_SCHEMA, ids["page"]))

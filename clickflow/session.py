@@ -74,6 +74,8 @@ _TASK_SIZES = {
 }
 #: Up to so many keys, 8 bytes each, are sent to every task, so that the rows they select need no shuffle.
 BROADCAST_KEYS = 1_000_000
+#: The same for 64-bit digests where the alternative is to shuffle a whole log.
+BROADCAST_DIGESTS = 8_000_000
 
 
 def small_tasks(spark: SparkSession) -> None:
@@ -99,7 +101,7 @@ def materialise(df):
     return df.checkpoint(eager=True)
 
 
-def selecting(keys):
-    """``keys`` for a join that selects from a large table, broadcast if they are few; counted first, as Spark would shuffle the table before it knew."""
+def selecting(keys, most: int = BROADCAST_KEYS):
+    """``keys`` for a join that selects from a large table, broadcast if they are at most ``most``; counted first, as Spark would shuffle the table before it knew."""
     keys = materialise(keys)
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    return F.broadcast(keys) if keys.count() <= most else keys

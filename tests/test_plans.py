@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from clickflow.operators import categories, crawlers, ingest, pages, sessions
-from clickflow.plans import jobs
+from clickflow.plans import jobs, nightly, params
 from clickflow.schema import RAW_ACTION_SCHEMA
 from clickflow.sources.tables import ShopTables, table_path
 from clickflow.streaming.sources import read_action_stream
@@ -73,6 +75,13 @@ def test_tasks_do_not_sort_their_rows_to_write_load_dates(spark, folders, tmp_pa
     assert "WriteFiles" in plan and "Sort" not in plan
 
 
+def test_nightly_run_puts_sessions_together_before_tasks_repeat_them(spark, folders):
+    t = ShopTables(spark, folders["small"])
+    tasks = params.parse_task_params(t.tasks).where("valid and task_type = 'session'")
+    plan = _plan(nightly.session_results(ingest.counted_actions(t.actions), t.users, tasks))
+    assert not re.search(r"hashpartitioning\(task_id#\d+, session_id#\d+", plan)
+
+
 def test_late_merge_moves_only_digests_of_the_log(spark, folders):
     t = ShopTables(spark, folders["small"])
     plan = ingest.new_late_rows(t.actions, t.late_actions)._jdf.queryExecution().executedPlan().toString()
