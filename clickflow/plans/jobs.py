@@ -25,7 +25,7 @@ from clickflow.schema import (
     RAW_ACTION_SCHEMA,
     SESSION_SUMMARY_SCHEMA,
 )
-from clickflow.session import ensure_checkpoint_dir
+from clickflow.session import BROADCAST_DIGESTS, ensure_checkpoint_dir, selecting
 from clickflow.sources import sinks, versions
 
 QUARANTINE_DDL = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in RAW_ACTION_SCHEMA.fields] + ["reason string"])
@@ -138,6 +138,18 @@ def read_session_table(spark: SparkSession, path: str) -> DataFrame:
     return versions.read_keyed(spark, path, SESSION_SUMMARY_SCHEMA)
 
 
+def rows_of_sessions(log: DataFrame, added: DataFrame) -> DataFrame:
+    """All log rows of the sessions in ``added``.
+
+    Sessions are named by 64-bit digests, which are small enough to be sent to
+    every task, so that the log stays where it is.  Two sessions with the same
+    digest are both selected, and with all their rows.
+    """
+    digest = F.xxhash64("session_id").alias("session_digest")
+    touched = selecting(added.select(digest).distinct(), BROADCAST_DIGESTS)
+    return log.select(*RAW_ACTION_COLUMNS, digest).join(touched, "session_digest", "left_semi").select(*RAW_ACTION_COLUMNS)
+
+
 def refresh_sessions_after_late(spark: SparkSession, log: DataFrame, late: DataFrame, table_path: str) -> DataFrame:
     """Upsert stored session summaries so they match the merged log.
 
@@ -146,8 +158,7 @@ def refresh_sessions_after_late(spark: SparkSession, log: DataFrame, late: DataF
     it changes nothing.
     """
     added = _materialise(ingest.new_late_rows(log, late).select(*RAW_ACTION_COLUMNS))
-    log_rows = log.select(*RAW_ACTION_COLUMNS).join(added.select("session_id").distinct(), "session_id", "left_semi")
-    fresh = sessions.session_summary(log_rows.unionByName(added))
+    fresh = sessions.session_summary(rows_of_sessions(log, added).unionByName(added))
     versions.upsert(fresh.select(*sessions.SUMMARY_COLUMNS), table_path, ["session_id"], F.xxhash64("session_id"))
     return read_session_table(spark, table_path)
 

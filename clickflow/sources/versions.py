@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickflow.session import materialise
+from clickflow.session import BROADCAST_DIGESTS, materialise
 
 #: Parts that a table of keyed rows is dealt to.
 BUCKETS = 64
@@ -103,6 +103,22 @@ def write_keyed(rows: DataFrame, path: str, bucket_of: Column) -> None:
     version.publish({"rows": (_in_buckets(rows, bucket_of), list(version.parts.get("rows", {})))})
 
 
+def _without_keys(stored: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored rows whose keys ``new`` doesn't have.
+
+    Most of them are known by 64-bit digests of the new keys, which are sent to
+    every task, and stay where they are.  Only rows with one of these digests
+    are shuffled to compare the keys themselves.
+    """
+    digest = F.xxhash64(*keys).alias("key_digest")
+    digests = materialise(new.select(digest).distinct())
+    if digests.count() > BROADCAST_DIGESTS:
+        return stored.join(new.select(*keys), keys, "left_anti")
+    named, digests = stored.select("*", digest), F.broadcast(digests)
+    alike = named.join(digests, "key_digest", "left_semi").join(new.select(*keys), keys, "left_anti")
+    return named.join(digests, "key_digest", "left_anti").unionByName(alike).select(*stored.columns)
+
+
 def upsert(rows: DataFrame, path: str, keys: list[str], bucket_of: Column) -> None:
     """Replace the stored rows whose keys ``rows`` has, and insert new keys.
 
@@ -114,7 +130,7 @@ def upsert(rows: DataFrame, path: str, keys: list[str], bucket_of: Column) -> No
     touched = [r.part for r in new.select("part").distinct().collect()]  # at most one row per bucket
     if touched:
         version = Versions(rows.sparkSession, path)
-        kept = version.read("rows", rows.schema, touched).join(new.select(*keys), keys, "left_anti")
+        kept = _without_keys(version.read("rows", rows.schema, touched), new, keys)
         version.publish({"rows": (_in_buckets(kept, bucket_of).unionByName(new), touched)})
 
 

@@ -75,6 +75,13 @@ def test_tasks_do_not_sort_their_rows_to_write_load_dates(spark, folders, tmp_pa
     assert "WriteFiles" in plan and "Sort" not in plan
 
 
+def test_sessions_of_late_rows_are_selected_without_moving_the_log(spark, folders):
+    t = ShopTables(spark, folders["small"])
+    found = jobs.rows_of_sessions(t.actions, t.late_actions)
+    assert "BroadcastHashJoin" in _plan(found) and "hashpartitioning" not in _plan(found)
+    assert found.count() == t.actions.join(t.late_actions.select("session_id").distinct(), "session_id", "left_semi").count() > 0
+
+
 def test_nightly_run_puts_sessions_together_before_tasks_repeat_them(spark, folders):
     t = ShopTables(spark, folders["small"])
     tasks = params.parse_task_params(t.tasks).where("valid and task_type = 'session'")
