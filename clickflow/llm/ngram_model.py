@@ -1,7 +1,7 @@
 """Word language model with interpolated modified Kneser-Ney smoothing, order 3.
 
 `train` counts the corpus in two Spark passes and stores the model as
-sorted arrays, one set of files per shard, in the folder that all executors
+sorted arrays, a few files per shard, in the folder that all executors
 share.  `score` maps those files into each worker's memory and sums the
 log10 probabilities of whole texts.
 
@@ -33,14 +33,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.batches import small_batches
-from clickflow.llm.shared_files import map_array, new_folder, write_array
-from clickflow.llm.words import hash_words, mix, text_slices
+from clickflow.llm.compact_arrays import counts_at, find_between, find_keys, offsets_at, pack_counts, pack_keys, pack_offsets, scramble
+from clickflow.llm.shared_files import map_arrays, new_folder, write_arrays
+from clickflow.llm.words import hash_words, mix, ragged, text_slices
 
 END = np.uint64(0xE0D0E0D0E0D0E0D0)
 #: Counts are merged in memory until this many distinct keys are held, then passed on.
 HELD_KEYS = 1 << 21
 #: Contexts from here on are no words; they carry a shard's totals along with its pairs.
 TOTALS = 1 << 40
+#: What follows a pair of words is summed when it is needed, unless it is more than so many different words.
+FEW = 4
 
 
 def _tokens(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -139,7 +142,7 @@ def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray,
 
 def _narrow(counts: np.ndarray) -> np.ndarray:
     """The same numbers in the fewest bytes that hold the largest."""
-    return counts.astype(np.min_scalar_type(int(counts.max())))
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
 
 def _count_of_counts(counts: np.ndarray) -> list[int]:
@@ -179,11 +182,21 @@ class Model:
     def n_words(self) -> int:
         return self.word_base[-1]
 
-    def array(self, kind: str, shard: int) -> np.ndarray:
+    @property
+    def pair_bits(self) -> int:
+        """Bits of two ids; the start mark has the largest one."""
+        return 2 * self.n_words.bit_length()
+
+    def arrays(self, kind: str, shard: int) -> dict[str, np.ndarray]:
         if (kind, shard) not in self._open:
-            self._open[kind, shard] = map_array(f"{self.folder}/{kind}-{shard}.npy")
+            self._open[kind, shard] = map_arrays(f"{self.folder}/{kind}-{shard}.npy")
         return self._open[kind, shard]
 
+    def pair_keys(self, pairs: np.ndarray) -> np.ndarray:
+        """The keys under which pairs of ids, 32 bits each, are stored."""
+        half = np.uint64(self.pair_bits // 2)
+        return scramble(pairs >> np.uint64(32) << half | pairs & np.uint64(0xFFFFFFFF), self.pair_bits)
+
     def word_shard(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> np.uint64(32)) * np.uint64(self.shards)) >> np.uint64(32)
 
@@ -203,23 +216,24 @@ class Model:
         for shard, run in self._runs(self.word_shard(hashes)):
             if self.word_base[shard] == self.word_base[shard + 1]:
                 continue  # no word fell into this shard, so it has no file
-            stored = self.array("words", shard)
+            stored = self.arrays("words", shard)["hash"]
             at = np.minimum(np.searchsorted(stored, hashes[run]), len(stored) - 1)
             ids[run] = np.where(stored[at] == hashes[run], at + self.word_base[shard], -1)
         return ids
 
     def by_id(self, kind: str, ids: np.ndarray) -> np.ndarray:
-        """Rows of a stored array with one row per word, for sorted ids."""
-        out = [self.array(kind, shard)[ids[run] - self.word_base[shard]] for shard, run in self._runs(self.id_shard(ids))]
+        """Counts stored for each word, for sorted ids."""
+        out = [self.arrays(kind, shard)["n"][ids[run] - self.word_base[shard]] for shard, run in self._runs(self.id_shard(ids))]
         return np.concatenate(out) if out else np.empty(0)
 
     def pair_counts(self, pairs: np.ndarray, previous: np.ndarray) -> np.ndarray:
         """How often each sorted distinct pair was counted."""
         out = np.zeros(len(pairs), np.int64)
+        keys = self.pair_keys(pairs)
         for shard, run in self._runs(self._pair_shard(previous)):
-            stored = self.array("pairs", shard)
-            at = np.minimum(np.searchsorted(stored, pairs[run]), len(stored) - 1)
-            out[run] = np.where(stored[at] == pairs[run], self.array("pair_n", shard)[at], 0)
+            stored = self.arrays("pairs", shard)
+            at, found = find_keys(stored, "pair", keys[run], self.pair_bits)
+            out[run] = np.where(found, counts_at(stored, "n", at), 0)
         return out
 
     def context_shard(self, contexts: np.ndarray) -> np.ndarray:
@@ -229,27 +243,24 @@ class Model:
         """Per pair of preceding words: its count and its distinct successors seen once, twice, more; and how often the word followed."""
         after, n = np.zeros((len(contexts), 4), np.int64), np.zeros(len(contexts), np.int64)
         shards = self.context_shard(contexts)
-        order = np.argsort(shards, kind="stable")
+        order, keys = np.argsort(shards, kind="stable"), self.pair_keys(contexts)
         for shard, run in self._runs(shards[order]):
             if shard not in self.context_shards:
                 continue
-            rows, stored = order[run], self.array("contexts", shard)
-            at = np.minimum(np.searchsorted(stored, contexts[rows]), len(stored) - 1)
-            found = stored[at] == contexts[rows]
+            rows, stored = order[run], self.arrays("contexts", shard)
+            at, found = find_keys(stored, "context", keys[rows], self.pair_bits)
             rows, at = rows[found], at[found]
             if not len(rows):
                 continue
-            begins, followers = self.array("context_at", shard), self.array("followers", shard)
-            low, end = begins[at].astype(np.int64), begins[at + 1].astype(np.int64)
-            after[rows, :3] = self.array("context_n", shard)[at]
-            after[rows, 3] = end - low - after[rows, 1] - after[rows, 2]
-            high, word = end.copy(), words[rows]
-            for _ in range(int((end - low).max()).bit_length()):  # all binary searches side by side
-                middle = (low + high) >> 1
-                less = (low < high) & (followers[np.minimum(middle, len(followers) - 1)] < word)
-                low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
-            place = np.minimum(low, len(followers) - 1)
-            n[rows] = np.where((low < end) & (followers[place] == word), self.array("follower_n", shard)[place], 0)
+            low, end = offsets_at(stored, "begin", at), offsets_at(stored, "begin", at + 1)
+            few = counts_at(stored, "n", low[:, None] + np.arange(FEW)) * (np.arange(FEW) < (end - low)[:, None])
+            sums = np.stack([few.sum(1), (few == 1).sum(1), (few == 2).sum(1)], 1)
+            many = end - low > FEW
+            sums[many] = stored["many_sums"][np.searchsorted(stored["many"], at[many])]
+            after[rows, :3] = sums
+            after[rows, 3] = end - low - sums[:, 1] - sums[:, 2]
+            place, found = find_between(stored["word"], low, end, words[rows].astype(np.uint32))
+            n[rows] = np.where(found, counts_at(stored, "n", place), 0)
         return after, n
 
     def _pair_shard(self, previous: np.ndarray) -> np.ndarray:
@@ -280,8 +291,7 @@ def train(texts: DataFrame, text: str = "text") -> Model:
 
     def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, words, n in _gathered(batches):
-            write_array(f"{folder}/words-{shard}.npy", words)
-            write_array(f"{folder}/word_n-{shard}.npy", n)
+            write_arrays(f"{folder}/words-{shard}.npy", {"hash": words, "n": _narrow(n)})
             yield pa.record_batch([pa.array([shard], pa.int32()), pa.array([len(words)]), pa.array([int(n.sum())])], names=["shard", "key", "n"])
 
     stored = {r.shard: r for r in texts.mapInArrow(count_words, counts).repartitionById(shards, F.col("shard")).mapInArrow(store_words, counts).collect()}
@@ -317,11 +327,13 @@ def train(texts: DataFrame, text: str = "text") -> Model:
         """Store the words after each pair of words; pass on how many words precede each pair."""
         for shard, context, word, n in _dealt(batches):
             first = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
-            write_array(f"{folder}/contexts-{shard}.npy", context[first])
-            write_array(f"{folder}/context_at-{shard}.npy", _narrow(np.r_[first, len(context)]))
-            write_array(f"{folder}/context_n-{shard}.npy", _narrow(np.stack([np.add.reduceat(x.astype(np.int64), first) for x in (n, n == 1, n == 2)], 1)))
-            write_array(f"{folder}/followers-{shard}.npy", word)
-            write_array(f"{folder}/follower_n-{shard}.npy", _narrow(n))
+            size, keys = np.diff(np.r_[first, len(context)]), model.pair_keys(context[first])
+            sums = np.stack([np.add.reduceat(x.astype(np.int64), first) for x in (n, n == 1, n == 2)], 1)
+            order = np.argsort(keys)
+            rows, many = ragged(first[order], size[order]), np.flatnonzero(size[order] > FEW)
+            arrays = pack_keys("context", keys[order], model.pair_bits) | pack_offsets("begin", np.r_[0, np.cumsum(size[order])])
+            arrays |= {"word": word[rows], "many": many.astype(np.uint32), "many_sums": _narrow(np.r_[sums[order[many]], [[0, 0, 0]]])}
+            write_arrays(f"{folder}/contexts-{shard}.npy", arrays | pack_counts("n", n[rows]))
             totals = np.array([*_count_of_counts(n), 1])
             previous, word, before = _sum_entries(context >> np.uint64(32), word, np.ones(len(word), np.int64))
             to = model._pair_shard(previous.astype(np.int64))
@@ -334,12 +346,13 @@ def train(texts: DataFrame, text: str = "text") -> Model:
             pair = context < TOTALS
             passed = -5 - (context[~pair] - np.uint64(TOTALS)).astype(np.int64), n[~pair]
             pairs, n = context[pair] << np.uint64(32) | word[pair], n[pair]
-            write_array(f"{folder}/pairs-{shard}.npy", pairs)
-            write_array(f"{folder}/pair_n-{shard}.npy", _narrow(n))
             previous = (pairs >> np.uint64(32)).astype(np.int64) - model.word_base[shard]
             size = max(sizes[shard], int(previous.max()) + 1)
             sums = [np.bincount(previous, n, size)] + [np.bincount(previous, k, size) for k in (n == 1, n == 2, n > 2)]
-            write_array(f"{folder}/after-{shard}.npy", np.stack(sums, 1))
+            keys = model.pair_keys(pairs)
+            order = np.argsort(keys)
+            arrays = pack_keys("pair", keys[order], model.pair_bits) | pack_counts("n", n[order])
+            write_arrays(f"{folder}/pairs-{shard}.npy", arrays | {"after": _narrow(np.stack(sums, 1))})
             words, before = np.unique(pairs & np.uint64(0xFFFFFFFF), return_counts=True)
             ids = words.astype(np.int64)
             # Negative keys carry totals to the next step: the shard's own counts of counts and those passed on.
@@ -355,7 +368,7 @@ def train(texts: DataFrame, text: str = "text") -> Model:
             word = keys >= 0
             before = np.zeros(sizes[shard], np.int64)
             before[keys[word] - model.word_base[shard]] = n[word]
-            write_array(f"{folder}/before-{shard}.npy", before)
+            write_arrays(f"{folder}/before-{shard}.npy", {"n": _narrow(before)})
             found = [*zip(keys[~word].tolist(), n[~word].tolist(), strict=True), (1, int(n[word].sum()))]
             found += [(10 + k, v) for k, v in enumerate([*_count_of_counts(n[word]), int((n[word] > 2).sum())], 1)]
             yield pa.record_batch([pa.array([shard] * len(found), pa.int32()), pa.array([k for k, _ in found]), pa.array([v for _, v in found])], names=["shard", "key", "n"])
@@ -380,7 +393,7 @@ def log_probabilities(model: Model, tokens: np.ndarray, ends: np.ndarray) -> tup
     word_ids = model.word_ids(distinct)
     known = word_ids >= 0
     count, before = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
-    count[known], before[known] = model.by_id("word_n", word_ids[known]), model.by_id("before", word_ids[known])
+    count[known], before[known] = model.by_id("words", word_ids[known]), model.by_id("before", word_ids[known])
     d = model.word_discounts
     uniform = float(np.dot(d[1:], model.word_types)) / model.pair_types / (model.n_words + 1)
     lower = (before - d[np.minimum(before, 3)]) / model.pair_types + uniform
@@ -390,7 +403,7 @@ def log_probabilities(model: Model, tokens: np.ndarray, ends: np.ndarray) -> tup
     p = lower[at]
     seen = np.flatnonzero(previous >= 0)
     contexts, context_at = np.unique(previous[seen], return_inverse=True)
-    after = np.concatenate([model.array("after", s)[contexts[run] - model.word_base[s]] for s, run in model._runs(model._pair_shard(contexts))]) if len(contexts) else np.zeros((0, 4))
+    after = np.concatenate([model.arrays("pairs", s)["after"][contexts[run] - model.word_base[s]] for s, run in model._runs(model._pair_shard(contexts))]) if len(contexts) else np.zeros((0, 4))
     d = model.pair_discounts
     total, share = np.maximum(after[:, 0], 1), after[:, 1:] @ d[1:]
     share = np.where(after[:, 0] > 0, share / total, 1.0)

@@ -9,6 +9,7 @@ away with the process.
 from __future__ import annotations
 
 import io
+import json
 import os
 import tempfile
 import uuid
@@ -69,3 +70,23 @@ def map_array(address: str) -> np.ndarray:
                 copy.write(piece)
         copy.flush()
         return np.load(copy.name, mmap_mode="r")
+
+
+def write_arrays(address: str, arrays: dict[str, np.ndarray]) -> None:
+    """Write named arrays into one file, so that readers keep few files open."""
+    places, parts, at = {}, [], 0
+    for name, values in arrays.items():
+        places[name] = (values.dtype.str, values.shape, at, values.nbytes)
+        parts += [np.ascontiguousarray(values).reshape(-1).view(np.uint8), np.zeros(-values.nbytes % 8, np.uint8)]
+        at += values.nbytes + -values.nbytes % 8
+    head = json.dumps(places).encode()
+    head += b" " * (-len(head) % 8)
+    write_array(address, np.concatenate([np.array([len(head)]).view(np.uint8), np.frombuffer(head, np.uint8), *parts]))
+
+
+def map_arrays(address: str) -> dict[str, np.ndarray]:
+    """The arrays of such a file by name, mapped into memory."""
+    data = np.asarray(map_array(address))
+    begin = 8 + int(data[:8].view(np.int64)[0])
+    places = json.loads(data[8:begin].tobytes())
+    return {name: data[begin + at : begin + at + size].view(dtype).reshape(shape) for name, (dtype, shape, at, size) in places.items()}

@@ -1,12 +1,15 @@
 """The language model against counts and probabilities worked out in plain Python."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from clickflow.llm import ngram_model
+from clickflow.llm.shared_files import local_path
 
 TEXTS = ["The cat sat. The cat ran.", "a cat\tsat on the mat", None, "", "the the the dog", "a cat\tsat on the mat", "on a mat the dog sat\n\nquite  still", "é ü é x y z one two three four"]
 
@@ -75,6 +78,27 @@ def test_scores_equal_plain_model(spark):
         assert got.base_score == pytest.approx(sum(math.log10((count[x] + 1) / (len(tokens) + len(count) + 1)) for x in w))
 
 
+def test_counts_beyond_a_byte_and_many_followers(spark):
+    """Made-up texts: one pair of words is followed by twenty different ones, one of these 300 times."""
+    texts = [*TEXTS, *["the cat sat"] * 300, *[f"the cat w{i} on the mat" for i in range(20)]]
+    model = ngram_model.train(spark.createDataFrame(enumerate(texts), "doc_id long, text string"))
+    p, _ = plain_model(texts)
+    asked = ["the cat sat", "the cat w7 on the mat", "the cat zzz", "a cat sat on"]
+    rows = {r.doc_id: r.score for r in ngram_model.score(spark.createDataFrame(enumerate(asked), "doc_id long, text string"), model).collect()}
+    for i, text in enumerate(asked):
+        w = words(text)
+        assert rows[i] == pytest.approx(sum(math.log10(p(*x)) for x in zip(["<s>", "<s>", *w], ["<s>", *w], w, strict=False)))
+
+
+def test_stored_model_takes_few_bytes(spark):
+    """Made-up texts of random words, so that nearly all triples of words differ."""
+    pick = random.Random(5)
+    texts = [" ".join(f"w{pick.randrange(3000)}" for _ in range(40)) for _ in range(4000)]
+    model = ngram_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    stored = sum(f.stat().st_size for f in Path(local_path(model.folder)).iterdir())
+    assert stored < 18 * model.tokens
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_model.score(none, ngram_model.train(none)).count() == 0
