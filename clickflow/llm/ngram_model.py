@@ -55,47 +55,6 @@ def _tokens(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, int, np.n
         yield first, last, tokens, ends
 
 
-def _sum_by(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys with the sums of their counts."""
-    if not len(keys):
-        return keys, counts
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return keys[first], np.add.reduceat(counts, first)
-
-
-def _partial_counts(slices: Iterable[np.ndarray], shard_of) -> Iterator[pa.RecordBatch]:
-    """Count keys before the shuffle, in memory that does not grow with the partition."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        keys, counts = _sum_by(np.concatenate([k for k, _ in held]), np.concatenate([c for _, c in held]))
-        held.clear()
-        shards = shard_of(keys).astype(np.int32)
-        for i in range(0, len(keys), 1 << 17):
-            s = slice(i, i + (1 << 17))
-            yield pa.record_batch([pa.array(shards[s]), pa.array(keys[s].view(np.int64)), pa.array(counts[s])], names=["shard", "key", "n"])
-
-    for keys in slices:
-        distinct, counts = np.unique(keys, return_counts=True)
-        held.append((distinct, counts.astype(np.int64)))
-        if sum(len(k) for k, _ in held) > HELD_KEYS:
-            yield from flush()
-    if held:
-        yield from flush()
-
-
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each shard of a partition with its sorted distinct keys and their counts."""
-    rows = [[b.column(i).to_numpy(zero_copy_only=False) for i in range(3)] for b in batches if b.num_rows]
-    if not rows:
-        return
-    shard, key, n = (np.concatenate([r[i] for r in rows]) for i in range(3))
-    for s in np.unique(shard):
-        yield int(s), *_sum_by(key[shard == s].view(np.uint64), n[shard == s])
-
-
 def _sum_entries(context: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words after each context, in order, with the sums of their counts."""
     order = np.lexsort((word, context))
@@ -115,6 +74,7 @@ def _unpack(data: bytes, size: int, dtype: type) -> np.ndarray:
     return np.frombuffer(raw, np.uint8).reshape(width, size).T.copy().view(dtype).ravel()
 
 
+#: Single words are sent in the same form, as contexts that no word follows.
 ENTRIES = "shard int, size long, context binary, word binary, n binary"
 
 
@@ -140,6 +100,29 @@ def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray,
         yield shard, *_sum_entries(*(np.concatenate([p[k] for p in parts]) for k in range(3)))
 
 
+def _deal_counts(shard: np.ndarray, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return _deal(shard, keys, np.zeros(len(keys), np.uint32), n)
+
+
+def _partial_counts(slices: Iterable[np.ndarray], shard_of) -> Iterator[pa.RecordBatch]:
+    """Count keys before the shuffle, in memory that does not grow with the partition."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def flush() -> pa.RecordBatch:
+        keys, n = (np.concatenate([h[k] for h in held]) for k in (0, 1))
+        held.clear()
+        keys, _, n = _sum_entries(keys, np.zeros(len(keys), np.uint32), n)
+        return _deal_counts(shard_of(keys), keys, n)
+
+    for keys in slices:
+        distinct, counts = np.unique(keys, return_counts=True)
+        held.append((distinct, counts.astype(np.int64)))
+        if sum(len(k) for k, _ in held) > HELD_KEYS:
+            yield flush()
+    if held:
+        yield flush()
+
+
 def _narrow(counts: np.ndarray) -> np.ndarray:
     """The same numbers in the fewest bytes that hold the largest."""
     return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
@@ -290,11 +273,11 @@ def train(texts: DataFrame, text: str = "text") -> Model:
         return _partial_counts((t for b in batches for _, _, t, _ in _tokens(b, 0)), model.word_shard)
 
     def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, words, n in _gathered(batches):
+        for shard, words, _, n in _dealt(batches):
             write_arrays(f"{folder}/words-{shard}.npy", {"hash": words, "n": _narrow(n)})
             yield pa.record_batch([pa.array([shard], pa.int32()), pa.array([len(words)]), pa.array([int(n.sum())])], names=["shard", "key", "n"])
 
-    stored = {r.shard: r for r in texts.mapInArrow(count_words, counts).repartitionById(shards, F.col("shard")).mapInArrow(store_words, counts).collect()}
+    stored = {r.shard: r for r in texts.mapInArrow(count_words, ENTRIES).repartitionById(shards, F.col("shard")).mapInArrow(store_words, counts).collect()}
     sizes = [stored[s].key if s in stored else 0 for s in range(shards)]
     model.word_base = np.cumsum([0, *sizes]).tolist()
     model.tokens = sum(r.n for r in stored.values())
@@ -357,13 +340,10 @@ def train(texts: DataFrame, text: str = "text") -> Model:
             ids = words.astype(np.int64)
             # Negative keys carry totals to the next step: the shard's own counts of counts and those passed on.
             keys, values = np.r_[ids, -1, -2, -3, -4, passed[0]], np.r_[before, _count_of_counts(n), passed[1]].astype(np.int64)
-            to = np.r_[model.id_shard(ids), [0] * (4 + len(passed[0]))].astype(np.int32)
-            for i in range(0, len(keys), 1 << 17):
-                s = slice(i, i + (1 << 17))
-                yield pa.record_batch([pa.array(to[s]), pa.array(keys[s]), pa.array(values[s])], names=["shard", "key", "n"])
+            yield _deal_counts(np.r_[model.id_shard(ids), [0] * (4 + len(passed[0]))], keys.view(np.uint64), values)
 
     def store_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, keys, n in _gathered(batches):
+        for shard, keys, _, n in _dealt(batches):
             keys = keys.view(np.int64)
             word = keys >= 0
             before = np.zeros(sizes[shard], np.int64)
@@ -374,7 +354,7 @@ def train(texts: DataFrame, text: str = "text") -> Model:
             yield pa.record_batch([pa.array([shard] * len(found), pa.int32()), pa.array([k for k, _ in found]), pa.array([v for _, v in found])], names=["shard", "key", "n"])
 
     triples = texts.mapInArrow(count_triples, ENTRIES).repartitionById(shards, F.col("shard")).mapInArrow(store_triples, ENTRIES)
-    pairs = triples.repartitionById(shards, F.col("shard")).mapInArrow(store_pairs, counts)
+    pairs = triples.repartitionById(shards, F.col("shard")).mapInArrow(store_pairs, ENTRIES)
     totals = pairs.repartitionById(shards, F.col("shard")).mapInArrow(store_before, counts).groupBy("key").agg(F.sum("n").alias("n"))
     total = {r.key: r.n for r in totals.collect()}  # 14 sums and one row per shard
     model.triple_discounts = _discounts([total[-k] for k in (5, 6, 7, 8)])
